@@ -162,11 +162,7 @@ def state_snapshot(spark: SparkSession, records: DataFrame, checkpoint: str, del
     """
     events = parse_activity_topic(records)
     agg = funnel_stream(events, "hour_index", delay)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: None)
-    )
+    writer = agg.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
     settle(run(writer, trigger="500 milliseconds"))
     return read_funnel_state(spark, checkpoint)
 
@@ -179,7 +175,9 @@ def read_funnel_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     state = spark.read.format("statestore").load(checkpoint)
     renamed = state.selectExpr("key", "inline(array(value)) AS (viewCount, cartCount, purchaseCount)")
-    start = F.unix_millis(F.col("key.__w.start"))
+    # The window column's name in the key is chosen by Spark, so find it by position.
+    window_field = [f for f in state.schema["key"].dataType.fieldNames() if f not in ("productId", "referrer")][0]
+    start = F.unix_millis(F.col("key")[window_field]["start"])
     return renamed.select(
         F.col("key.productId").alias("productId"),
         F.col("key.referrer").alias("referrer"),
