@@ -55,7 +55,8 @@ def kafka_stream(
 def starting_offsets_json(topic: str, offsets: Mapping[int, int]) -> str:
     """Kafka ``startingOffsets`` for explicit per-partition positions.
 
-    Partitions missing from ``offsets`` start from the earliest record (-2).
+    List every partition of the topic; an offset of -2 means its earliest
+    retained record and -1 its end.
     """
     return json.dumps({topic: {str(int(p)): int(o) for p, o in sorted(offsets.items())}})
 
@@ -125,3 +126,22 @@ def publish(records: DataFrame, bootstrap_servers: str, checkpoint: str | None =
         return writer.start()
     records.write.format("kafka").options(**options).save()
     return None
+
+
+def kafka_stream_from_ledger(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    ledger: DataFrame,
+    topic: str = ACTIVITY_TOPIC,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe to ``topic`` starting each partition at its stored ledger position.
+
+    An empty ledger means the end of the topic (``latest``). Only applies on a
+    first start: a query restarted from its checkpoint resumes from there.
+    """
+    from clickfunnel.operators.offsets import starting_offsets
+
+    positions = starting_offsets(ledger, topic)
+    start = positions if positions else "latest"
+    return kafka_stream(spark, bootstrap_servers, topic, start, max_offsets_per_trigger)

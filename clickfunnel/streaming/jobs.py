@@ -128,6 +128,28 @@ def settle(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
         raise err
 
 
+def drain(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.5) -> None:
+    """Stop a processing-time query once it has caught up with its source.
+
+    Queries with processing-time state timeouts always schedule another batch,
+    so they never report idle; this waits for a batch that read no rows while
+    no data is pending, then stops the query.
+    """
+    deadline = time.time() + timeout_s
+    while time.time() < deadline:
+        err = query.exception()
+        if err is not None:
+            raise err
+        progress = query.lastProgress
+        if progress and progress["numInputRows"] == 0 and not query.status["isDataAvailable"]:
+            break
+        time.sleep(poll_s)
+    else:
+        query.stop()
+        raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout_s}s")
+    query.stop()
+
+
 # Jobs ------------------------------------------------------------------------
 
 

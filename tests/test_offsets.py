@@ -64,12 +64,13 @@ def _brute_audit(ranges):
     return sorted(out)
 
 
-def test_ledger_audit_against_brute_force(spark):
+@pytest.mark.parametrize("chunk", [4, 1 << 20])
+def test_ledger_audit_against_brute_force(spark, chunk):
     ranges = [
         ("t", 0, 0, 10), ("t", 0, 10, 20), ("t", 0, 10, 20), ("t", 0, 21, 30), ("t", 0, 25, 28),
         ("t", 0, 27, 40), ("t", 0, 40, 40), ("t", 1, 5, 9), ("t", 1, 0, 3), ("t", 1, 2, 12), ("u", 0, 3, 4),
     ]
-    got = rows(off.ledger_audit(spark.createDataFrame(ranges, LEDGER)))
+    got = rows(off.ledger_audit(spark.createDataFrame(ranges, LEDGER), chunk=chunk))
     assert got == _brute_audit(ranges)
 
 
@@ -98,6 +99,10 @@ def test_with_source_props(spark):
     assert got[(1, 2)]["untilOffset"] == "3"
 
 
+def test_stored_positions(spark, ledger):
+    assert off.starting_offsets(ledger, "promo-activity") == {0: 250, 1: 80, 3: 5}
+
+
 def test_batch_ranges(spark, records):
     got = rows(off.batch_ranges(records))
     assert got == [("other", 0, 0, 10), ("promo-activity", 0, 50, 300), ("promo-activity", 1, 0, 90),

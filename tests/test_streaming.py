@@ -130,3 +130,13 @@ def test_funnel_from_files(spark):
     assert got == [(1001, "bing", H, 3, 1, 1), (1001, "bing", H + 3600000, 1, 0, 0)]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{base}/q").collect())
     assert reasons == ["blank", "malformed"]
+
+
+def test_expire_idle_funnel_equals_batch_before_any_timeout(spark, topic_dir):
+    events = [e for run in RUNS for e in run]
+    _records(spark, events, 0).write.parquet(topic_dir)
+    serving_path = _dir(spark, "serving")
+    q = state.expire_idle_funnel(spark, _stream(spark, topic_dir), serving_path, _dir(spark, "ck"), trigger="1 second")
+    jobs.drain(q, timeout_s=120)
+    batch = fn.hourly_funnel(tp.parse_activity_topic(spark.read.parquet(topic_dir)), bucket_kind="hour_index")
+    assert rows(jobs.read_serving_rollup(spark, serving_path)) == rows(batch)
