@@ -160,3 +160,38 @@ def sliding_activity_total(spark: SparkSession, root: str) -> DataFrame:
     """Valid events per 3-hour window sliding every hour, without keys."""
     windows = _sliding(activities(spark, root))
     return windows.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).cast("bigint").alias("activities"))
+
+
+def _rate(num: str, den: str):
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+
+
+def conversion_rates_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and UTC day: funnel counters and cart and purchase rates per view.
+
+    Rates are null on a day without views. One aggregate, no join.
+    """
+    daily = fn.funnel(fn.with_rollup_key(activities(spark, root), "day_start"), ["productId", "timeStamp"])
+    return daily.select(
+        "*",
+        _rate("cartCount", "viewCount").alias("cartRate"),
+        _rate("purchaseCount", "viewCount").alias("purchaseRate"),
+    )
+
+
+def promo_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and UTC day, the funnel split by whether the event carried a promotion.
+
+    An event is promoted when it came through a referrer other than the shop's
+    own ``site`` or carried a product or cart discount; comparing the two
+    rows of a product-day shows how promotions move conversion.
+    """
+    events = activities(spark, root)
+    promoted = (
+        F.coalesce(F.col("referrer") != F.lit("site"), F.lit(True))
+        | (F.col("productDiscountPct") > 0)
+        | (F.col("cartDiscountPct") > 0)
+    )
+    keyed = fn.with_rollup_key(events, "day_start").withColumn("promoted", promoted)
+    daily = fn.funnel(keyed, ["productId", "timeStamp", "promoted"])
+    return daily.select("*", _rate("purchaseCount", "viewCount").alias("purchaseRate"))

@@ -118,5 +118,5 @@ ACTIVITY_LINE = T.StructType(
 # Default topic of the activity feed.
 ACTIVITY_TOPIC = "promo-activity"
 
-# Products of the tutorial's batch report.
+# Products of the standard batch report.
 REPORT_PRODUCTS = (1001, 1002)

@@ -120,3 +120,12 @@ def test_sliding_windows_sum_hours(spark, sf001):
     )
     cols = ["productId", "referrer", "window_start", "viewCount", "cartCount", "purchaseCount"]
     assert rows(sliding, cols) == rows(expected, cols)
+
+
+def test_daily_rates_and_promo_split_add_up(spark, sf001):
+    rates = batch.conversion_rates_daily(spark, sf001)
+    assert rates.where(F.col("viewCount") == 0).where(F.col("purchaseRate").isNotNull()).count() == 0
+    promo = batch.promo_funnel_daily(spark, sf001)
+    folded = promo.groupBy("productId", "timeStamp").agg(*[F.sum(c).alias(c) for c in ("viewCount", "cartCount", "purchaseCount")])
+    cols = ["productId", "timeStamp", "viewCount", "cartCount", "purchaseCount"]
+    assert rows(folded, cols) == rows(rates, cols)

@@ -85,7 +85,7 @@ def test_ledger_audit_on_table(spark, data_dir):
 
 def test_with_source_props(spark):
     ledger = spark.createDataFrame(
-        [("t", 0, 0, 5000), ("t", 0, 4000, 9000), ("t", 0, 4000, 8000), ("t", 1, 0, 3)], LEDGER
+        [("t", 0, 0, 5000), ("t", 0, 4000, 9000), ("t", 0, 4000, 8000), ("t", 1, 0, 3), ("t", 1, 2, 10**15)], LEDGER
     )
     events = spark.createDataFrame(
         [(0, 10, {"topic": "x", "keep": "1"}), (0, 4500, {}), (0, 8500, {}), (0, 9500, {"fromOffset": "7"}), (1, 2, {})],
@@ -96,7 +96,8 @@ def test_with_source_props(spark):
     assert got[(0, 4500)] == {"topic": "t", "kafkaPartition": "0", "fromOffset": "4000", "untilOffset": "8000"}
     assert got[(0, 8500)] == {"topic": "t", "kafkaPartition": "0", "fromOffset": "4000", "untilOffset": "9000"}
     assert got[(0, 9500)] == {"fromOffset": "7", "topic": "t", "kafkaPartition": "0"}
-    assert got[(1, 2)]["untilOffset"] == "3"
+    # A range reaching far past the retained records is matched without listing its whole span.
+    assert got[(1, 2)]["fromOffset"] == "2" and got[(1, 2)]["untilOffset"] == str(10**15)
 
 
 def test_stored_positions(spark, ledger):
