@@ -16,7 +16,7 @@ WITH t AS (
            CASE WHEN (productId % 5 = 0 AND cartDiscountPct NOT IN (0, 10))
                   OR (productId % 5 <> 0 AND cartDiscountPct NOT IN (0, 5)) THEN 'cart_discount' END,
            CASE WHEN retailPrice < 1 OR retailPrice > lmax THEN 'price' END
-         ], x -> x IS NOT NULL) AS broken
+         ], lambda x: x IS NOT NULL) AS broken
   FROM t
 )
 SELECT * FROM b WHERE len(broken) > 0
