@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import promo
-from clickfunnel.functions.buckets import day_start, hour_index, hour_index_to_start, hour_start, MS_PER_HOUR
+from clickfunnel.functions.buckets import MS_PER_HOUR, day_start, hour_index_to_start, hour_start
 from clickfunnel.functions.codec import encode_archived
 from clickfunnel.operators import funnel as fn
 from clickfunnel.operators import offsets as off
 from clickfunnel.operators import serving as srv
-from clickfunnel.schemas import ACTIVITY_TOPIC, ARCHIVE_COLUMNS, ROLLUP_COLUMNS
+from clickfunnel.schemas import ACTIVITY_TOPIC, ROLLUP_COLUMNS
 from clickfunnel.session import new_work_dir
 from clickfunnel.sources import files, serving
 from clickfunnel.sources import topic as tp

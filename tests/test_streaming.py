@@ -7,7 +7,6 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import rows
 from clickfunnel.operators import funnel as fn
