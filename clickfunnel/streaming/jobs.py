@@ -253,6 +253,28 @@ def quarantine_stream(records: DataFrame, quarantine_path: str, checkpoint: str,
     return run(writer, trigger)
 
 
+def bookkeeping_stream(
+    records: DataFrame, ledger_path: str, quarantine_path: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Offset ranges and rejected records of each micro-batch, from one read of the source.
+
+    The batch is cached for its two writes (it is bounded by the trigger's
+    offset limit) and released afterwards; both writes go to ``batchId=N``
+    folders, so a replayed batch overwrites its own output.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_per_batch(ledger_path)(batch_ranges(batch), batch_id)
+            write_per_batch(quarantine_path)(rejected_topic_records(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return run(writer, trigger)
+
+
 def activity_pipeline(
     spark: SparkSession,
     records: DataFrame,
@@ -264,17 +286,17 @@ def activity_pipeline(
     delay: str | None = DEFAULT_DELAY,
     trigger: str | None = None,
 ) -> list[StreamingQuery]:
-    """The streaming entry point: archive, ledger, quarantine and the serving funnel.
+    """The streaming entry point: archive, ledger and quarantine, and the serving funnel.
 
-    One source feeds four queries, each with its own checkpoint under
-    ``checkpoint_root``. They advance independently; a restart resumes each
-    from its own checkpoint. With ``trigger=None`` each processes what is
-    available and stops.
+    One source feeds three queries, each with its own checkpoint under
+    ``checkpoint_root``: the archive (file sink), the bookkeeping (ledger
+    ranges and rejected records) and the watermarked funnel. They advance
+    independently; a restart resumes each from its own checkpoint. With
+    ``trigger=None`` each processes what is available and stops.
     """
     return [
         archive_stream(records, archive_path, f"{checkpoint_root}/archive", trigger),
-        ledger_stream(records, ledger_path, f"{checkpoint_root}/ledger", trigger),
-        quarantine_stream(records, quarantine_path, f"{checkpoint_root}/quarantine", trigger),
+        bookkeeping_stream(records, ledger_path, quarantine_path, f"{checkpoint_root}/bookkeeping", trigger),
         running_funnel(spark, records, serving_path, f"{checkpoint_root}/funnel", delay, trigger),
     ]
 
