@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,37 @@ def test_daily_rates_and_promo_split_add_up(spark, sf001):
     folded = promo.groupBy("productId", "timeStamp").agg(*[F.sum(c).alias(c) for c in ("viewCount", "cartCount", "purchaseCount")])
     cols = ["productId", "timeStamp", "viewCount", "cartCount", "purchaseCount"]
     assert rows(folded, cols) == rows(rates, cols)
+
+
+def _brute_funnel(table, bucket):
+    from brute import classify
+
+    out = {}
+    for r in table:
+        verdict, obj = classify(r["value"])
+        if verdict != "accepted":
+            continue
+        ref = obj["referrer"]
+        ref = None if ref is None else (ref if isinstance(ref, str) else json.dumps(ref))
+        key = (obj["productId"], ref, bucket(obj["timeStamp"]))
+        v, c, p = out.get(key, (0, 0, 0))
+        code = obj["actionCode"]
+        out[key] = (v + (code in (0, 1, 2)), c + (code == 1), p + (code == 2))
+    return sorted(((k + v) for k, v in out.items()), key=lambda t: tuple((x is not None, x) for x in t))
+
+
+def _legacy(t):
+    u = t - t % 3600000 + t % 1000
+    return u - u % 9999
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_hourly_funnel_matches_brute_force(spark, data_dir, which):
+    import pyarrow.parquet as pq
+
+    root = f"{data_dir}/{which}"
+    table = pq.read_table(f"{root}/activity_lines.parquet").to_pylist()
+    assert rows(batch.hourly_funnel(spark, root)) == _brute_funnel(table, lambda t: t - t % 3600000)
+    got = rows(batch.hourly_funnel_legacy_bucket(spark, root))
+    expected = [r for r in _brute_funnel(table, lambda t: _legacy(t) if t >= 0 else None) if r[2] is not None]
+    assert got == expected

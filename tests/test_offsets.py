@@ -108,3 +108,12 @@ def test_batch_ranges(spark, records):
     got = rows(off.batch_ranges(records))
     assert got == [("other", 0, 0, 10), ("promo-activity", 0, 50, 300), ("promo-activity", 1, 0, 90),
                    ("promo-activity", 2, 10, 20), ("promo-activity", 3, 40, 60)]
+
+
+def test_starting_offsets_json():
+    import json
+
+    from clickfunnel.sources.topic import starting_offsets_json
+
+    got = json.loads(starting_offsets_json("promo-activity", {3: 5, 0: 250, 1: 80}))
+    assert got == {"promo-activity": {"0": 250, "1": 80, "3": 5}}
