@@ -110,3 +110,20 @@ def test_round_trip(spark):
     assert sorted((r.timeStamp, r.referrer, r.inputProps) for r in back) == sorted(
         (r[0], r[3], r[9] or {}) for r in rows
     )
+
+
+def test_topic_records_match_brute_force(spark, sf001):
+    from clickfunnel.sources import topic as tp
+    from clickfunnel.sources.tables import read_activity_topic
+
+    table = pq.read_table(f"{sf001}/activity_topic.parquet").to_pylist()
+    expected = collections.Counter()
+    for r in table:
+        if r["topic"] != "promo-activity":
+            continue
+        reason = "tombstone" if r["value"] is None else classify(r["value"].decode("utf-8"))[0]
+        expected[reason] += 1
+    records = read_activity_topic(spark, sf001)
+    got = collections.Counter(r.reason for r in tp.rejected_topic_records(records).collect())
+    got["accepted"] = tp.parse_activity_topic(records).count()
+    assert got == expected
