@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfunnel.functions.buckets import bucket, hour_index_to_start
-from clickfunnel.schemas import COUNTERS, ROLLUP_KEY
+from clickfunnel.schemas import COUNTERS, ROLLUP, ROLLUP_KEY
 
 # What counts as a view, by name:
 #   known        action codes 0, 1 and 2 (every view, cart addition or purchase
@@ -203,3 +203,35 @@ def top_products_daily(events: DataFrame, n: int = 10) -> DataFrame:
     w = Window.partitionBy("timeStamp").orderBy(F.col("purchaseCount").desc(), F.col("productId").asc())
     ranked = per_day.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select("timeStamp", F.col("rank").cast("int"), "productId", "purchaseCount")
+
+
+def as_rollup(df: DataFrame) -> DataFrame:
+    """Shape key and counters as the six-column rollup record with 64-bit counts."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ROLLUP.fields])
+
+
+def windowed_funnel(
+    events: DataFrame,
+    size: str,
+    slide: str | None = None,
+    keys: Sequence[str] = ("productId", "referrer"),
+    delay: str | None = None,
+) -> DataFrame:
+    """Counters per ``keys`` over event-time windows of ``size`` sliding by ``slide``.
+
+    Windows start at UTC boundaries of ``slide`` (tumbling when ``slide`` is
+    None); an event falls in every window that covers it. With no ``keys``
+    the result has one row per window. Works on streams too; ``delay`` adds a
+    watermark so that closed windows leave the state.
+    """
+    timed = events.withColumn("__eventTime", F.timestamp_millis("timeStamp"))
+    if delay is not None:
+        timed = timed.withWatermark("__eventTime", delay)
+    w = F.window("__eventTime", size, slide) if slide else F.window("__eventTime", size)
+    agg = timed.groupBy(*keys, w.alias("__w")).agg(*funnel_counters())
+    return agg.select(
+        *keys,
+        F.col("__w.start").alias("window_start"),
+        F.col("__w.end").alias("window_end"),
+        *COUNTERS,
+    )

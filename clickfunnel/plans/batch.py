@@ -145,21 +145,20 @@ SLIDING_SIZE = "3 hours"
 SLIDING_STEP = "1 hour"
 
 
-def _sliding(events: DataFrame) -> DataFrame:
-    timed = events.withColumn("__w", F.window(F.timestamp_millis("timeStamp"), SLIDING_SIZE, SLIDING_STEP))
-    return timed.withColumn("window_start", F.col("__w.start")).withColumn("window_end", F.col("__w.end"))
-
-
 def sliding_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Counters per product and referrer over 3-hour windows sliding every hour."""
-    windows = _sliding(activities(spark, root))
-    return fn.funnel(windows, ["productId", "referrer", "window_start", "window_end"])
+    return fn.windowed_funnel(activities(spark, root), SLIDING_SIZE, SLIDING_STEP)
 
 
 def sliding_activity_total(spark: SparkSession, root: str) -> DataFrame:
     """Valid events per 3-hour window sliding every hour, without keys."""
-    windows = _sliding(activities(spark, root))
-    return windows.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).cast("bigint").alias("activities"))
+    timed = activities(spark, root).withColumn("__t", F.timestamp_millis("timeStamp"))
+    windows = timed.groupBy(F.window("__t", SLIDING_SIZE, SLIDING_STEP).alias("__w")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("activities")
+    )
+    return windows.select(
+        F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "activities"
+    )
 
 
 def _rate(num: str, den: str):

@@ -337,3 +337,20 @@ def funnel_from_files(
 
 def read_serving_rollup(spark: SparkSession, serving_path: str) -> DataFrame:
     return serving.read_serving(spark, serving_path).select(*ROLLUP_COLUMNS)
+
+
+def show_stream(rows: DataFrame, output_mode: str = "update", trigger: str | None = None, rows_per_batch: int = 20) -> StreamingQuery:
+    """Print each micro-batch of ``rows`` on the console (for inspection, not for serving)."""
+    writer = (
+        rows.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", str(rows_per_batch))
+        .option("truncate", "false")
+    )
+    return run(writer, trigger)
+
+
+def stream_activities(records: DataFrame, bucket_kind: str = "hour_index") -> DataFrame:
+    """Valid topic events with ``timeStamp`` replaced by its bucket: the stream's keyed events."""
+    events = parse_activity_topic(records)
+    return events.withColumn("timeStamp", bucket(F.col("timeStamp"), bucket_kind))
