@@ -212,6 +212,11 @@ def read_funnel_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 def archive_stream(records: DataFrame, archive_path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Archive every valid record once, partitioned by hour index and then product."""
     rows = archive_rows(parse_activity_topic(records))
+    # One writer per folder in each micro-batch: one file per folder and batch
+    # instead of one per folder and source task. A batch is bounded by the
+    # trigger's offset limit, so a hot folder stays a bounded task.
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, 1)
+    rows = rows.repartition(tasks, *ARCHIVE_PARTITION_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
