@@ -7,7 +7,7 @@ a scheduled job runs, and each reads the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import buckets
@@ -194,3 +194,15 @@ def promo_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     keyed = fn.with_rollup_key(events, "day_start").withColumn("promoted", promoted)
     daily = fn.funnel(keyed, ["productId", "timeStamp", "promoted"])
     return daily.select("*", _rate("purchaseCount", "viewCount").alias("purchaseRate"))
+
+
+def funnel_by_referrer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, UTC day and referrer: the funnel and the referrer's share of the product's views.
+
+    The share's window sees one row per referrer of a product-day, after the
+    aggregate, so it stays small however many events the day holds.
+    """
+    daily = fn.funnel(fn.with_rollup_key(activities(spark, root), "day_start"), ["productId", "timeStamp", "referrer"])
+    w = Window.partitionBy("productId", "timeStamp")
+    total = F.sum("viewCount").over(w)
+    return daily.select("*", F.when(total > 0, F.col("viewCount") / total).alias("viewShare"))

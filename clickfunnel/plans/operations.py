@@ -192,3 +192,22 @@ def rebuild_serving_rollup(spark: SparkSession, root: str) -> DataFrame:
     rebuilt = fn.funnel_from_archive(read_archive(spark, root), as_hour_start=False)
     serving.override(spark, path, rebuilt)
     return rebuilt.select(*ROLLUP_COLUMNS)
+
+
+# Upper bounds, in minutes after the end of the event's hour, of the lateness buckets.
+LATENESS_BOUNDS_MIN = (0, 15, 30, 60, 90, 120, 240, 480)
+
+
+def late_arrival_histogram(spark: SparkSession, root: str, bounds_min: tuple[int, ...] = LATENESS_BOUNDS_MIN) -> DataFrame:
+    """Valid topic records counted by how long after their hour's end they arrived.
+
+    ``upToMinutes`` is the bucket's upper bound (null for the open last
+    bucket); records that arrived before their hour ended fall in the first.
+    Shows how many events a watermark of a given delay would drop.
+    """
+    events = tp.parse_activity_topic(read_activity_topic(spark, root))
+    late_ms = F.unix_millis(F.col("kafkaTimestamp")) - (hour_start("timeStamp") + F.lit(MS_PER_HOUR))
+    bucket = F.lit(None).cast("int")
+    for b in sorted(bounds_min, reverse=True):
+        bucket = F.when(late_ms <= F.lit(b * 60_000), F.lit(b)).otherwise(bucket)
+    return events.groupBy(bucket.alias("upToMinutes")).agg(F.count(F.lit(1)).cast("bigint").alias("records"))

@@ -165,3 +165,19 @@ def test_hourly_funnel_matches_brute_force(spark, data_dir, which):
     got = rows(batch.hourly_funnel_legacy_bucket(spark, root))
     expected = [r for r in _brute_funnel(table, lambda t: _legacy(t) if t >= 0 else None) if r[2] is not None]
     assert got == expected
+
+
+def test_referrer_shares_sum_to_one(spark, sf001):
+    shares = batch.funnel_by_referrer_share(spark, sf001)
+    per_day = shares.groupBy("productId", "timeStamp").agg(F.sum("viewShare").alias("s"), F.sum("viewCount").alias("v"))
+    assert per_day.where((F.col("v") > 0) & (F.abs(F.col("s") - 1) > 1e-9)).count() == 0
+
+
+def test_late_histogram_counts_every_valid_record(spark, sf001):
+    from clickfunnel.plans import operations
+
+    hist = operations.late_arrival_histogram(spark, sf001)
+    assert hist.agg(F.sum("records")).first()[0] == operations.parse_activity_topic(spark, sf001).count()
+    late = operations.late_activity_report(spark, sf001).count()
+    beyond_90 = hist.where(F.col("upToMinutes").isNull() | (F.col("upToMinutes") > 90)).agg(F.sum("records")).first()[0]
+    assert beyond_90 <= late
