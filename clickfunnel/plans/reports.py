@@ -8,6 +8,7 @@ in SQL over a registered table of valid events.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,14 @@ def batch_funnel_sql_report(
     input_folder: str,
     quarantine_path: str,
     products: Sequence[int] = REPORT_PRODUCTS,
-    view: str = "activities",
+    view: str | None = None,
 ) -> DataFrame:
-    """The report in SQL: any non-negative code is a view; product column ``product_id``."""
+    """The report in SQL: any non-negative code is a view; product column ``product_id``.
+
+    The valid events are registered as ``view`` (a name unique to the call by
+    default, so concurrent reports in one session do not collide).
+    """
+    view = view or f"activities_{uuid.uuid4().hex[:12]}"
     lines = read_activity_log(spark, input_folder)
     set_rejected_aside(lines, quarantine_path)
     register_activities(spark, lines, view)
