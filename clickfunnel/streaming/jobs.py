@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickfunnel.functions.buckets import MS_PER_HOUR, bucket
-from clickfunnel.functions.codec import parse_activities
+from clickfunnel.functions.codec import parse_activities, rejected_activities
 from clickfunnel.operators.funnel import funnel_counters
 from clickfunnel.operators.offsets import batch_ranges
 from clickfunnel.schemas import ARCHIVE, ARCHIVE_PARTITION_COLUMNS, OFFSET_RANGE, ROLLUP_COLUMNS
@@ -320,8 +320,6 @@ def funnel_from_files(
     lines feed running totals upserted into the serving table; rejected lines
     go to the quarantine with their reason.
     """
-    from clickfunnel.functions.codec import rejected_activities
-
     events = parse_activities(lines)
     agg = funnel_stream(events, "hour_start")
     funnel_q = run(
@@ -341,6 +339,7 @@ def funnel_from_files(
 
 
 def read_serving_rollup(spark: SparkSession, serving_path: str) -> DataFrame:
+    """The serving table written by a stream, as a rollup."""
     return serving.read_serving(spark, serving_path).select(*ROLLUP_COLUMNS)
 
 
