@@ -67,7 +67,13 @@ def upsert_each_batch(spark: SparkSession, serving_path: str) -> Callable[[DataF
     """A ``foreachBatch`` function that upserts each batch's changed keys."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        serving.upsert(spark, serving_path, batch.withColumn("batchId", F.lit(batch_id).cast("bigint")))
+        # The upsert reads the batch twice (its days, then the merge); cache
+        # the changed keys, which are bounded by the batch, for both.
+        batch.persist()
+        try:
+            serving.upsert(spark, serving_path, batch.withColumn("batchId", F.lit(batch_id).cast("bigint")))
+        finally:
+            batch.unpersist()
 
     return write
 
