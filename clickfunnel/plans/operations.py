@@ -155,8 +155,10 @@ def stream_restart_read(spark: SparkSession, root: str) -> DataFrame:
 
 def with_source_props(spark: SparkSession, root: str) -> DataFrame:
     """Decoded topic events stamped with topic, partition and their ledger range."""
-    events = tp.parse_activity_topic(read_activity_topic(spark, root))
-    stamped = off.with_source_props(events, read_offset_ledger(spark, root))
+    records = read_activity_topic(spark, root)
+    events = tp.parse_activity_topic(records)
+    bounds = off.partition_bounds(records)
+    stamped = off.with_source_props(events, read_offset_ledger(spark, root), bounds=bounds)
     return stamped.select("partition", "offset", "inputProps")
 
 
