@@ -139,3 +139,14 @@ def test_expire_idle_funnel_equals_batch_before_any_timeout(spark, topic_dir):
     jobs.drain(q, timeout_s=120)
     batch = fn.hourly_funnel(tp.parse_activity_topic(spark.read.parquet(topic_dir)), bucket_kind="hour_index")
     assert rows(jobs.read_serving_rollup(spark, serving_path)) == rows(batch)
+
+
+def test_windowed_funnel_on_a_stream_equals_batch(spark, topic_dir):
+    events = [e for run in RUNS for e in run]
+    _records(spark, events, 0).write.parquet(topic_dir)
+    stream = fn.windowed_funnel(tp.parse_activity_topic(_stream(spark, topic_dir)), "3 hours", "1 hour")
+    name = f"windows_{uuid.uuid4().hex[:8]}"
+    q = stream.writeStream.outputMode("complete").format("memory").queryName(name).trigger(availableNow=True).start()
+    jobs.finish(q)
+    batch = fn.windowed_funnel(tp.parse_activity_topic(spark.read.parquet(topic_dir)), "3 hours", "1 hour")
+    assert rows(spark.table(name)) == rows(batch)
