@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.functions import buckets
 from clickfunnel.functions.codec import classify_lines, parse_activities, rejected_activities
+from clickfunnel.functions.text import fold_referrer
 from clickfunnel.operators import funnel as fn
 from clickfunnel.schemas import ACTIVITY_COLUMNS
 from clickfunnel.sources.tables import read_activity_lines
@@ -206,3 +207,19 @@ def funnel_by_referrer_share(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("productId", "timeStamp")
     total = F.sum("viewCount").over(w)
     return daily.select("*", F.when(total > 0, F.col("viewCount") / total).alias("viewShare"))
+
+
+def referrer_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Referrer texts that fold to the same form, with their event counts.
+
+    One row per (folded form, exact text) where the folded form has more than
+    one exact text: the variants a normalised report would merge. Events are
+    first counted per exact referrer, so the fold runs once per distinct text.
+    """
+    per_text = activities(spark, root).where(F.col("referrer").isNotNull()).groupBy("referrer").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events")
+    )
+    folded = per_text.withColumn("folded", fold_referrer("referrer"))
+    w = Window.partitionBy("folded")
+    variants = folded.withColumn("__variants", F.count(F.lit(1)).over(w))
+    return variants.where(F.col("__variants") > 1).select("folded", "referrer", "events")

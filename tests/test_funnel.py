@@ -181,3 +181,19 @@ def test_late_histogram_counts_every_valid_record(spark, sf001):
     late = operations.late_activity_report(spark, sf001).count()
     beyond_90 = hist.where(F.col("upToMinutes").isNull() | (F.col("upToMinutes") > 90)).agg(F.sum("records")).first()[0]
     assert beyond_90 <= late
+
+
+def test_referrer_variants(spark):
+    from clickfunnel.functions.text import fold_referrer
+
+    df = spark.createDataFrame([("Google",), (" google",), ("google",), ("ｇｏｏｇｌｅ",), ("bing",), (None,)], "r string")
+    got = {r.r: r.f for r in df.select("r", fold_referrer("r").alias("f")).collect()}
+    assert got["Google"] == got[" google"] == got["google"] == got["ｇｏｏｇｌｅ"] == "google"
+    assert got["bing"] == "bing" and got[None] is None
+
+
+def test_referrer_variants_on_table(spark, sf001):
+    out = batch.referrer_variants(spark, sf001)
+    assert out.groupBy("folded").count().where("count < 2").count() == 0
+    total = out.agg(F.sum("events")).first()[0] or 0
+    assert total <= batch.activities(spark, sf001).count()
