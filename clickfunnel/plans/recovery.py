@@ -19,6 +19,7 @@ from clickfunnel.schemas import ROLLUP_COLUMNS
 from clickfunnel.session import new_work_dir
 from clickfunnel.sources import serving
 from clickfunnel.sources.tables import read_activity_topic, read_archive, read_offset_ledger
+from clickfunnel.streaming.jobs import running_funnel
 
 LATENESS_MS = 90 * 60 * 1000
 
@@ -39,6 +40,35 @@ def open_hours_baseline(archive: DataFrame, lateness_ms: int = LATENESS_MS) -> D
     return fn.funnel_from_archive(open_rows, as_hour_start=False)
 
 
+def restart_from_ledger(
+    spark: SparkSession,
+    records: DataFrame,
+    archive: DataFrame,
+    ledger: DataFrame,
+    serving_path: str,
+    checkpoint: str,
+    delay: str = "90 minutes",
+    trigger: str | None = None,
+):
+    """Start the hourly funnel without state: from the ledger's positions, on top of a recount.
+
+    The open hours are recounted from the archive and written to the serving
+    table; the stream then reads each partition from its stored position and
+    adds its running totals to that recount, so no open hour is overwritten
+    with a partial count. Its batches are numbered after those already in the
+    table. ``records`` is the topic stream; records before the stored
+    positions are skipped.
+    """
+    base_path = new_work_dir(spark, "serving-baseline")
+    open_hours_baseline(archive).write.parquet(base_path)
+    baseline = spark.read.parquet(base_path)
+    serving.override(spark, serving_path, baseline)
+    top = serving.read_serving_rows(spark, serving_path).agg(F.max("batchId")).first()[0]
+    offset = 0 if top is None else int(top) + 1
+    resumed = off.read_from_resume(records, off.stored_positions(ledger))
+    return running_funnel(spark, resumed, serving_path, checkpoint, delay, trigger, baseline=baseline, batch_offset=offset)
+
+
 def recompute_open_hours(spark: SparkSession, root: str) -> DataFrame:
     """Recount the open hours from the archive into a serving table, before a restart.
 

@@ -29,7 +29,7 @@ from clickfunnel.functions.buckets import MS_PER_HOUR, bucket
 from clickfunnel.functions.codec import parse_activities, rejected_activities
 from clickfunnel.operators.funnel import funnel_counters
 from clickfunnel.operators.offsets import batch_ranges
-from clickfunnel.schemas import ARCHIVE, ARCHIVE_PARTITION_COLUMNS, OFFSET_RANGE, ROLLUP_COLUMNS
+from clickfunnel.schemas import ARCHIVE, ARCHIVE_PARTITION_COLUMNS, COUNTERS, OFFSET_RANGE, ROLLUP_COLUMNS, ROLLUP_KEY
 from clickfunnel.sources import serving
 from clickfunnel.sources.archive import archive_rows
 from clickfunnel.sources.topic import parse_activity_topic, rejected_topic_records
@@ -63,15 +63,41 @@ def funnel_stream(events: DataFrame, bucket_kind: str = "hour_index", delay: str
     return agg.select("productId", "referrer", ts.alias("timeStamp"), "viewCount", "cartCount", "purchaseCount")
 
 
-def upsert_each_batch(spark: SparkSession, serving_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's changed keys."""
+def add_baseline(rollup: DataFrame, baseline: DataFrame) -> DataFrame:
+    """``rollup`` with each key's ``baseline`` counters added (a missing key adds zero).
+
+    A left join on the key with null-safe equality, so a null referrer matches.
+    """
+    b = baseline.select(
+        *[F.col(k).alias(f"__b_{k}") for k in ROLLUP_KEY], *[F.col(c).alias(f"__b_{c}") for c in COUNTERS]
+    )
+    joined = rollup.join(b, [rollup[k].eqNullSafe(b[f"__b_{k}"]) for k in ROLLUP_KEY], "left")
+    others = [c for c in rollup.columns if c not in COUNTERS]
+    return joined.select(
+        *others, *[(F.col(c) + F.coalesce(F.col(f"__b_{c}"), F.lit(0))).alias(c) for c in COUNTERS]
+    )
+
+
+def upsert_each_batch(
+    spark: SparkSession, serving_path: str, baseline: DataFrame | None = None, batch_offset: int = 0
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch's changed keys.
+
+    With a ``baseline`` (totals recounted before a restart without state),
+    its counters are added to the stream's running totals, so a restarted
+    stream continues from the recount instead of overwriting it. A stream
+    started on a new checkpoint numbers its batches from 0 again;
+    ``batch_offset`` shifts them past the batches already in the table.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads the batch twice (its days, then the merge); cache
         # the changed keys, which are bounded by the batch, for both.
         batch.persist()
         try:
-            serving.upsert(spark, serving_path, batch.withColumn("batchId", F.lit(batch_id).cast("bigint")))
+            rows = batch if baseline is None else add_baseline(batch, baseline)
+            stamped = rows.withColumn("batchId", F.lit(batch_offset + batch_id).cast("bigint"))
+            serving.upsert(spark, serving_path, stamped)
         finally:
             batch.unpersist()
 
@@ -167,18 +193,22 @@ def running_funnel(
     checkpoint: str,
     delay: str | None = None,
     trigger: str | None = None,
+    baseline: DataFrame | None = None,
+    batch_offset: int = 0,
 ) -> StreamingQuery:
     """Hourly funnel over a stream of topic records, upserted into a serving table.
 
     Keys are (productId, referrer, hour index). With no ``delay`` (the default)
-    a late event adds to its own hour however late it is.
+    a late event adds to its own hour however late it is. ``baseline`` and
+    ``batch_offset`` are for restarts without state (see
+    :func:`upsert_each_batch`).
     """
     events = parse_activity_topic(records)
     agg = funnel_stream(events, "hour_index", delay)
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_each_batch(spark, serving_path))
+        .foreachBatch(upsert_each_batch(spark, serving_path, baseline, batch_offset))
     )
     return run(writer, trigger)
 

@@ -7,6 +7,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows
 from clickfunnel.operators import funnel as fn
@@ -150,3 +151,22 @@ def test_windowed_funnel_on_a_stream_equals_batch(spark, topic_dir):
     jobs.finish(q)
     batch = fn.windowed_funnel(tp.parse_activity_topic(spark.read.parquet(topic_dir)), "3 hours", "1 hour")
     assert rows(spark.table(name)) == rows(batch)
+
+
+def test_restart_from_ledger_continues_from_the_recount(spark, topic_dir):
+    from clickfunnel.plans import recovery
+    from clickfunnel.sources import archive as arc
+    from clickfunnel.sources import serving
+
+    events = [(H + 5 * MIN, 0), (H + 10 * MIN, 1), (H + 15 * MIN, 2), (H + 20 * MIN, 0), (H + 25 * MIN, 2)]
+    records = _records(spark, events, 0)
+    records.write.parquet(topic_dir)
+    # Before the crash: offsets 0..2 were archived, recorded and served (by batch 7).
+    archived = arc.archive_rows(tp.parse_activity_topic(records.where("offset < 3")))
+    ledger = spark.createDataFrame([("promo-activity", 0, 0, 3)], "topic string, partition int, from_offset long, until_offset long")
+    serving_path = _dir(spark, "serving")
+    served = fn.hourly_funnel(tp.parse_activity_topic(records.where("offset < 3")), bucket_kind="hour_index")
+    serving.upsert(spark, serving_path, served.withColumn("batchId", F.lit(7).cast("bigint")))
+    q = recovery.restart_from_ledger(spark, _stream(spark, topic_dir), archived, ledger, serving_path, _dir(spark, "ck"))
+    jobs.finish(q)
+    assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 5, 1, 2)]
