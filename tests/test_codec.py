@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute import classify
+from conftest import rows
 from clickfunnel.functions.codec import classify_lines, encode_activity, parse_activities, rejected_activities
 from clickfunnel.sources.tables import read_activity_lines
 
@@ -127,3 +128,19 @@ def test_topic_records_match_brute_force(spark, sf001):
     got = collections.Counter(r.reason for r in tp.rejected_topic_records(records).collect())
     got["accepted"] = tp.parse_activity_topic(records).count()
     assert got == expected
+
+
+def test_archive_encodes_and_parses_back(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from clickfunnel.functions.codec import encode_archived
+    from clickfunnel.sources.tables import read_archive
+
+    archive = read_archive(spark, sf001)
+    back = parse_activities(encode_archived(archive))
+    assert back.count() == archive.count()
+    expected = archive.select(
+        F.coalesce("eventMillis", F.col("timeStamp") * 3600000).alias("timeStamp"),
+        "productId", "userId", "referrer", "retailPrice", "productDiscountPct", "cartDiscountPct", "actionCode", "marginPct",
+    )
+    assert rows(back, expected.columns) == rows(expected)

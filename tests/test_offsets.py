@@ -117,3 +117,22 @@ def test_starting_offsets_json():
 
     got = json.loads(starting_offsets_json("promo-activity", {3: 5, 0: 250, 1: 80}))
     assert got == {"promo-activity": {"0": 250, "1": 80, "3": 5}}
+
+
+def test_with_source_props_matches_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from clickfunnel.plans import operations
+
+    ledger = [r for r in pq.read_table(f"{sf001}/offset_ledger.parquet").to_pylist() if r["topic"] == "promo-activity"]
+    got = {(r.partition, r.offset): r.inputProps for r in operations.with_source_props(spark, sf001).collect()}
+    assert got
+    for (p, o), props in got.items():
+        holding = [(r["from_offset"], r["until_offset"]) for r in ledger
+                   if r["partition"] == p and r["from_offset"] <= o < r["until_offset"]]
+        assert props["topic"] == "promo-activity" and props["kafkaPartition"] == str(p)
+        if holding:
+            best = sorted(holding, key=lambda x: (-x[0], x[1]))[0]
+            assert (props["fromOffset"], props["untilOffset"]) == (str(best[0]), str(best[1]))
+        else:
+            assert "untilOffset" not in props
