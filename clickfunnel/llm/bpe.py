@@ -13,26 +13,23 @@ length of the string, also for words of a million letters.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import struct
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
-from clickfunnel.llm.tables import documents
+from clickfunnel.llm.tables import computed, documents
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Distinct pieces whose tokens a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 #: Tables are shared between pieces that agree in up to so many first bytes.
 SHARED_PREFIX = 24
 
@@ -178,8 +175,8 @@ class Vocabulary:
             self.tables.clear()
         return np.frombuffer(b"".join(map(packed.__getitem__, SPLIT.findall(text))), "<i4")
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join([self.tokens[i] for i in ids.tolist()])
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -198,50 +195,36 @@ def read_rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(text: Column, rank_file: bytes) -> Column:
-    """Token ids of a text column; a null text has none."""
+def tokenize(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``n_tokens`` in place of columns of those names.
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def ids(texts: pd.Series) -> pd.Series:
+    Empty and null texts have no tokens. Repeated rows stay.
+    """
+
+    def start():
         encode = vocabulary(rank_file).encode
-        return pd.Series([encode(text or "") for text in texts], dtype=object)
+        return lambda text: (encode(text or ""),)
 
-    return ids(text)
+    found = computed(docs.select(F.struct("*").alias("doc")), "doc.text", start, "token_ids array<int>")
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("token_ids", "n_tokens")]
+    return found.select(*kept, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
-def decoded(ids: Column, rank_file: bytes) -> Column:
-    """The bytes that a column of token ids stands for."""
+def detokenize(tokens: DataFrame, rank_file: bytes) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that ``token_ids`` stand for."""
 
-    @F.pandas_udf(BinaryType())
-    def data(batches: pd.Series) -> pd.Series:
+    def start():
         decode = vocabulary(rank_file).decode
-        return pd.Series([decode(np.asarray(batch)) for batch in batches], dtype=object)
-
-    return data(ids)
-
+        return lambda ids: (decode(ids or []),)
 
-@F.pandas_udf(StringType())
-def ids_digest(batches: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian 32-bit integers."""
-    return pd.Series([hashlib.sha256(np.asarray(ids, "<i4").tobytes()).hexdigest() for ids in batches], dtype=object)
-
-
-def tokenize(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``n_tokens`` in place of columns of those names.
-
-    Empty and null texts have no tokens. Repeated rows stay.
-    """
-    with_ids = docs.withColumn("token_ids", encoded(F.col("text"), rank_file))
-    return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return computed(tokens, "token_ids", start, "decoded binary")
 
 
 def token_digests(spark: SparkSession, root: str, rank_path: str | None = None) -> DataFrame:
-    """Per document: token count, and digests of the ids and of the bytes they decode to."""
+    """Per document: token count, and digests of the ids (as 32-bit integers) and of the decoded bytes."""
     rank_file = read_rank_file(rank_path)
-    tokens = tokenize(documents(spark, root, "doc_id", "text"), rank_file)
-    return tokens.select(
-        "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), rank_file), 256).alias("decoded_sha256"),
+    tokens = detokenize(tokenize(documents(spark, root, "doc_id", "text"), rank_file).drop("text"), rank_file)
+    packed = computed(tokens, "token_ids", lambda: lambda ids: (np.array(ids, "<i4").tobytes(),), "packed binary")
+    return packed.select(
+        "doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -10,16 +10,15 @@ table of labelled blocks, says which blocks belong to the article.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.llm.labelled_pages import PAGES
+from clickfunnel.llm.tables import computed
 from clickfunnel.sources.tables import read_table
 
 #: Elements whose text is never shown as running text.
@@ -160,25 +159,19 @@ def is_content(nodes: list[tuple[int, float, int, int]], row: tuple[float, ...])
     return bool(limit)
 
 
-def main_text(html: Column, nodes: list[tuple[int, float, int, int]]) -> Column:
+def main_text(html: str | None, nodes: list[tuple[int, float, int, int]]) -> str:
     """The content blocks of a page, one per line; empty if there are none or ``html`` is null."""
-
-    @F.pandas_udf("string")
-    def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for pages in batches:
-            texts = []
-            for page in pages:
-                found = blocks(page or "")
-                texts.append("\n".join(b[0] for b, row in zip(found, figures(found)) if is_content(nodes, row)))
-            yield pd.Series(texts, dtype=object)
-
-    return extract(html)
+    found = blocks(html or "")
+    return "\n".join(block[0] for block, row in zip(found, figures(found)) if is_content(nodes, row))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with their main ``text`` in place of ``html``."""
+    """``pages`` with their main ``text`` in place of ``html`` and of any column of that name."""
     nodes = train(pages.sparkSession)
-    return pages.withColumn("text", main_text(F.col("html"), nodes)).drop("html")
+    packed = pages.select(F.struct("*").alias("page"))
+    found = computed(packed, "page.html", lambda: lambda html: (main_text(html, nodes),), "text string")
+    kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in ("html", "text")]
+    return found.select(*kept, "text")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

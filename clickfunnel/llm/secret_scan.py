@@ -12,12 +12,11 @@ import codecs
 from dataclasses import dataclass
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfunnel.llm.automaton import build
-from clickfunnel.llm.tables import documents
+from clickfunnel.llm.automaton import Automaton, build
+from clickfunnel.llm.tables import computed, documents
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -59,12 +58,22 @@ RULES = COMMON + FORMATS
 codecs.register_error("one-byte", lambda e: (b"\xff" * (e.end - e.start), e.end))
 
 
+@lru_cache(maxsize=4)
+def compile_rules(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton], list[Automaton | None]]:
+    """The automaton that finds where matches begin, and per rule those for its match and what precedes its value."""
+    return (
+        build([r.pattern for r in rules], backward=True, anywhere=True),
+        [build([r.pattern]) for r in rules],
+        [build([r.value_after]) if r.value_after else None for r in rules],
+    )
+
+
 class Scanner:
-    def __init__(self, rules: tuple[Rule, ...]):
+    def __init__(self, rules: tuple[Rule, ...], begins: Automaton, match: list[Automaton], before: list[Automaton | None]):
         self.rules = rules
-        self.begins = build([r.pattern for r in rules], backward=True, anywhere=True).rows()[0]
-        self.match = [build([r.pattern]).rows()[0] for r in rules]
-        self.before = [build([r.value_after]).rows()[0] if r.value_after else None for r in rules]
+        self.begins = begins.rows()[0]
+        self.match = [automaton.rows()[0] for automaton in match]
+        self.before = [automaton and automaton.rows()[0] for automaton in before]
 
     @staticmethod
     def end(row: list, data: bytes, start: int) -> int:
@@ -78,7 +87,7 @@ class Scanner:
                 break
         return found
 
-    def scan(self, text: str) -> list[tuple[str, int, int]]:
+    def scan(self, text: str) -> list[dict]:
         """Kind, start and end (exclusive) of each secret, by start, then in the rules' order."""
         data = text.encode("latin-1", "one-byte")  # a byte per character; rules are ASCII
         starts, row, at = [], self.begins, len(data)
@@ -94,29 +103,22 @@ class Scanner:
                     ends[i] = self.end(self.match[i], data, at)
                     value = self.end(self.before[i], data, at) if self.before[i] else at
                     if ends[i] - value >= rule.least:
-                        found.append((rule.kind, at, ends[i]))
+                        found.append({"kind": rule.kind, "start": at, "end": ends[i]})
         return found
 
 
-@lru_cache(maxsize=4)
-def scanner(rules: tuple[Rule, ...]) -> Scanner:
-    """The compiled rules; a worker compiles them once."""
-    return Scanner(rules)
-
-
-def secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The secrets of a text column as an array of kind, start and end in characters.
+def with_secrets(df: DataFrame, column: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``df`` with ``spans``: the kind, start and end in characters of each secret in ``column``.
 
     A null or empty text has none.
     """
+    compiled = compile_rules(rules)
 
-    @F.pandas_udf(SPANS)
-    def spans(texts: pd.Series) -> pd.Series:
-        scan = scanner(rules).scan
-        names = ("kind", "start", "end")
-        return pd.Series([[dict(zip(names, s)) for s in scan(text or "")] for text in texts], dtype=object)
+    def start():
+        scan = Scanner(rules, *compiled).scan
+        return lambda text: (scan(text or ""),)
 
-    return spans(text)
+    return computed(df, column, start, f"spans {SPANS}")
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -137,7 +139,7 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets masked in ``text`` and, if there, ``n_chars`` counted anew."""
-    packed = docs.select(F.struct("*").alias("doc"), secrets(docs["text"]).alias("spans"))
+    packed = with_secrets(docs.select(F.struct("*").alias("doc")), "doc.text")
     columns = [
         F.col("text") if name == "text"
         else F.length("text").cast(kind).alias(name) if name == "n_chars"
@@ -149,7 +151,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its secrets: counts by common kind, a digest of those, all spans."""
-    found = documents(spark, root, "doc_id", "text").select("doc_id", secrets(F.col("text")).alias("found"))
+    found = with_secrets(documents(spark, root, "doc_id", "text"), "text").withColumnRenamed("spans", "found")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     common = F.filter("found", lambda s: s["kind"].isin([rule.kind for rule in COMMON]))
