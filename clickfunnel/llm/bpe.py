@@ -41,9 +41,12 @@ class Packed(dict):
         self.words = words
 
     def __missing__(self, piece: str) -> bytes:
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+            self.words.tables.clear()
         ids = self.words.path(self.words.table(piece.encode()))
-        self[piece] = struct.pack(f"<{len(ids)}i", *ids)
-        return self[piece]
+        self[piece] = found = struct.pack(f"<{len(ids)}i", *ids)
+        return found
 
 
 class Vocabulary:
@@ -169,11 +172,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, each piece of the split encoded separately."""
-        packed = self.packed
-        if len(packed) > REMEMBERED_PIECES:
-            packed.clear()
-            self.tables.clear()
-        return np.frombuffer(b"".join(map(packed.__getitem__, SPLIT.findall(text))), "<i4")
+        return np.frombuffer(b"".join(map(self.packed.__getitem__, SPLIT.findall(text))), "<i4")
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from clickfunnel.llm.components import components
 from clickfunnel.llm.shingles import run_hashes, word_hashes
-from clickfunnel.llm.tables import computed, documents, matching, stored
+from clickfunnel.llm.tables import ROWS_AT_ONCE, computed, documents, matching, stored
 
 #: Counters of token popularity; many tokens share one, which only blurs the order.
 SLOT_BITS = 18
@@ -62,7 +62,7 @@ class Likeness:
 
 
 def popularity(df: DataFrame, column: str, likeness: Likeness) -> np.ndarray:
-    """In how many documents the tokens of each slot occur, over all of ``df``.
+    """How often the tokens of each slot occur in all of ``df``.
 
     Tasks count on their own and send one row per slot in use.
     """
@@ -72,8 +72,10 @@ def popularity(df: DataFrame, column: str, likeness: Likeness) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, slots(likeness.shingles(text.as_py())), 1)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                texts = batch.column(0).slice(at, ROWS_AT_ONCE).to_pylist()
+                tokens = [run_hashes(word_hashes(text, lower=True), likeness.words) for text in texts]
+                counts += np.bincount(slots(np.concatenate(tokens)), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
@@ -146,18 +148,22 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     entries = sets.select("node", "size", "shared", F.posexplode("tokens").alias("place", "token"))
     entries = stored(entries, "entries")
     met = stored(entries.groupBy("token").count().where("count > 1").select("token"), "tokens")
-    # Before its first token met elsewhere, a set has nothing in common with any set alike.
-    reach = F.col("size") - F.min("place").over(Window.partitionBy("node"))
-    entries = stored(matching(entries, met, "token").withColumn("reach", reach), "entries")
+    # Sets alike share their first k common tokens within both prefixes. So the k-th of them stands no earlier
+    # than the k-th token met elsewhere, which bounds how much a set can have in common with any other.
+    places = F.array_sort(F.collect_list("place").over(Window.partitionBy("node")))
+    reaches = F.transform(F.slice(places, 1, MOST_SHARED), lambda place, k: F.col("size") - place + k)
+    entries = stored(matching(entries, met, "token").withColumn("reaches", reaches), "entries")
 
     def possible(x: str, y: str) -> Column:
         of = lambda side, name: F.col(f"{side}.{name}")
-        return likeness.enough(F.least(of(x, "reach"), of(y, "reach")), of(x, "size"), of(y, "size")) & likeness.enough(
-            F.least(of(x, "size"), of(y, "size")), of(x, "size"), of(y, "size")
-        )
-
-    centre = F.max(F.struct(F.col("reach") / F.col("size"), -F.col("node"), "node", "size", "reach")).alias("c")
-    centres = entries.groupBy("token").agg(centre).select("token", "c.node", "c.size", "c.reach")
+        asked = F.least(of(x, "shared"), of(y, "shared"))
+        reach = lambda side: F.coalesce(F.get(of(side, "reaches"), asked - 1), F.lit(0))
+        common = F.least(reach(x), reach(y), of(x, "size"), of(y, "size"))
+        return likeness.enough(common, of(x, "size"), of(y, "size"))
+
+    share = F.coalesce(F.get("reaches", F.col("shared") - 1), F.lit(0)) / F.col("size")
+    centre = F.max(F.struct(share, -F.col("node"), "node", "size", "shared", "reaches")).alias("c")
+    centres = entries.groupBy("token").agg(centre).select("token", "c.node", "c.size", "c.shared", "c.reaches")
     around = entries.alias("x").join(centres.alias("y"), "token").where(F.col("x.node") != F.col("y.node")).where(possible("x", "y"))
     votes = around.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.first("x.shared").alias("shared"))
     best = votes.where("n >= shared").groupBy("a").agg(F.max(F.struct("n", -F.col("b"), "b")).alias("c")).select("a", "c.b")
