@@ -22,6 +22,9 @@ from pyspark.sql.window import Window
 from clickfunnel.llm.tables import stored
 from clickfunnel.sources.tables import read_table
 
+#: Queries searched for in one pass over the vectors.
+BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -34,7 +37,7 @@ class Tables:
 
     size: int
     second_bits: int
-    tables: int = 24
+    tables: int = 16
     probes: int = 24
     seed: int = 7
 
@@ -84,25 +87,48 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x.reshape(rows, width) / math.sqrt(width)
 
 
-def with_codes(vectors: DataFrame, tables: Tables, probes: int = 1) -> DataFrame:
-    """``node`` and ``code``, one row per code of each vector."""
+def search(nodes: DataFrame, ids: np.ndarray, sought: np.ndarray, tables: Tables, k: int) -> DataFrame:
+    """``query``, ``node`` and ``score`` of the ``k`` nearest candidates that each task finds for each query.
+
+    ``ids`` and ``sought`` are one block of queries. They go to the tasks, so
+    neither vectors nor pairs of candidates are shuffled.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probed = tables.codes(unit(sought), tables.probes)
+        order = np.argsort(probed, axis=None)
+        codes, asking = probed.ravel()[order], order // probed.shape[1]
+        best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                unit = np.array(part.column("vector").to_pylist())
-                codes = tables.codes(unit / np.linalg.norm(unit, axis=1, keepdims=True), probes)
-                nodes = np.repeat(part.column("node").to_numpy(), codes.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(codes.ravel())], ["node", "code"])
+                vectors = np.array(part.column("vector").to_pylist())
+                own = tables.codes(unit(vectors))
+                low, high = np.searchsorted(codes, own.ravel(), "left"), np.searchsorted(codes, own.ravel(), "right")
+                times = high - low
+                within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                pairs = asking[np.repeat(low, times) + within] * len(own) + np.repeat(np.repeat(np.arange(len(own)), own.shape[1]), times)
+                query, node = np.divmod(np.unique(pairs), len(own))
+                scores = np.sqrt(((sought[query] - vectors[node]) ** 2).sum(axis=1))
+                new = (query, part.column("node").to_numpy()[node], scores)
+                best = closest(*(np.concatenate(x) for x in zip(best, new)), k)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])], ["query", "node", "score"])
+
+    return nodes.select("node", "vector").mapInArrow(run, "query long, node long, score double")
+
 
-    return vectors.select("node", "vector").mapInArrow(run, "node long, code long")
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` at length 1; dividing by the largest part first keeps squares within range."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Euclidean distance in double precision."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+def closest(query: np.ndarray, node: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` entries of lowest score of each query, ties to the smaller node."""
+    order = np.lexsort((node, score, query))
+    query, node, score = query[order], node[order], score[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[place < k], node[place < k], score[place < k]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -120,20 +146,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     nodes = stored(ranked.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids")), "nodes")
     some = nodes.select("vector").first()
     asking = stored(clean.where("asks").select("vec_id", "vector").join(nodes.select("vector", "node"), "vector"), "asking")
-    if some is None:
+    if some is None or asking.isEmpty():
         return asking.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
 
     bits = max(0, min(5, round(math.log2(max(nodes.count(), 1) / 4000))))
     tables = Tables(len(some["vector"]), bits)
-    queries = asking.groupBy("node").agg(F.first("vector").alias("vector"))
-    asked = with_codes(queries, tables, tables.probes).withColumnRenamed("node", "query")
-    pairs = asked.join(with_codes(nodes, tables), "code").select("query", "node").distinct()
-    pairs = pairs.join(queries.select(F.col("node").alias("query"), F.col("vector").alias("sought")), "query").join(nodes, "node")
-    scored = pairs.select("query", "ids", distance(F.col("sought"), F.col("vector")).alias("score"))
+    queries = stored(asking.groupBy("node").agg(F.first("vector").alias("vector")), "queries")
+    n_blocks = math.ceil(queries.count() / BLOCK)
+    scored = None
+    for block in range(n_blocks):
+        rows = queries.where(F.pmod(F.xxhash64("node"), F.lit(n_blocks)) == block).collect()
+        if rows:
+            ids, sought = np.array([r["node"] for r in rows]), np.array([r["vector"] for r in rows])
+            part = search(nodes, ids, sought, tables, k + 1)
+            scored = part if scored is None else scored.union(part)
     # Among k + 1 equal-or-nearer ids at least k are not the query's own.
-    closest = Window.partitionBy("query").orderBy("score", F.col("ids")[0])
+    closest = Window.partitionBy("query").orderBy("score", "node")
     scored = scored.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k + 1)
-    found = scored.select("query", "score", F.explode("ids").alias("found"))
+    found = scored.drop("place").join(nodes.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("found"))
     first = Window.partitionBy("query").orderBy("score", "found")
     found = found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     each = asking.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")).join(found, "query")

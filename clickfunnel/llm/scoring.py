@@ -1,9 +1,9 @@
 """Scoring documents by cross-entropy difference.
 
-Two bigram models are counted over the same vocabulary: one from documents known
+Two models of words and word pairs are counted over the same vocabulary: one from documents known
 to be good, the target, and one from all documents, the background. A document
 that the target model predicts better than the background model does resembles
-the target. Its score is the mean difference of the loss per word.
+the target. Its score is the difference of the loss per word.
 
 The vocabulary is hashed: words and word pairs fall into a fixed number of
 slots, the same for both models. So the models have one size for any corpus,
@@ -24,11 +24,9 @@ from clickfunnel.llm.shingles import run_hashes, word_hashes
 from clickfunnel.llm.tables import ROWS_AT_ONCE, computed, documents, stored
 from clickfunnel.sources.tables import read_table
 
-WORD_BITS = 16
+WORD_BITS = 18
 PAIR_BITS = 18
-#: Share of the pair model in a word's probability; the rest is the word's own.
-PAIR_SHARE = 0.6
-#: Share of a word's own probability that all slots have in equal parts.
+#: Share of the probability that all slots have in equal parts.
 UNSEEN_SHARE = 0.1
 SLOTS = (1 << WORD_BITS) + (1 << PAIR_BITS)
 
@@ -47,12 +45,11 @@ class Model:
 
     counts: np.ndarray
 
-    def loss(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Bits needed for each word but the first, given the word before it."""
-        single = self.counts[: 1 << WORD_BITS]
-        own = (1 - UNSEEN_SHARE) * single[words] / max(single.sum(), 1.0) + UNSEEN_SHARE / len(single)
-        after = self.counts[pairs] / np.maximum(single[words[:-1]], 1.0)
-        return -np.log2(PAIR_SHARE * np.minimum(after, 1.0) + (1 - PAIR_SHARE) * own[1:])
+    def loss(self, words: np.ndarray, pairs: np.ndarray) -> float:
+        """Bits per word: the mean of what a text's words cost and what its pairs of neighbours cost."""
+        total = max(float(self.counts[: 1 << WORD_BITS].sum()), 1.0)
+        cost = lambda slots, bits: -np.log2((1 - UNSEEN_SHARE) * self.counts[slots] / total + UNSEEN_SHARE / (1 << bits))
+        return float(cost(words, WORD_BITS).mean() + cost(pairs, PAIR_BITS).mean()) / 2
 
 
 def count_models(docs: DataFrame) -> tuple[Model, Model]:
@@ -84,7 +81,7 @@ def count_models(docs: DataFrame) -> tuple[Model, Model]:
 
 
 def scored(docs: DataFrame, is_target: Column) -> DataFrame:
-    """``docs`` with ``score``, the mean loss per word under the target model less that under the background.
+    """``docs`` with ``score``, the loss per word under the target model less that under the background.
 
     Lower is closer to the target. Texts of fewer than two words, and null
     texts, score 0. Without any target document the score says nothing.
@@ -95,7 +92,7 @@ def scored(docs: DataFrame, is_target: Column) -> DataFrame:
         words, pairs = slots(text)
         if not len(pairs):
             return (0.0,)
-        return (float(np.mean(target.loss(words, pairs) - background.loss(words, pairs))),)
+        return (target.loss(words, pairs) - background.loss(words, pairs),)
 
     found = computed(docs.select(F.struct("*").alias("doc")), "doc.text", lambda: score, "score double")
     kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "score"]
