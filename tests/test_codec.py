@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute import classify
-from conftest import rows
+from comparing import rows
 from clickfunnel.functions.codec import classify_lines, encode_activity, parse_activities, rejected_activities
 from clickfunnel.sources.tables import read_activity_lines
 

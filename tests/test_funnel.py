@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparing import rows
 from clickfunnel.operators import funnel as fn
 from clickfunnel.plans import batch
 

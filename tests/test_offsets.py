@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows
+from comparing import rows
 from clickfunnel.operators import offsets as off
 
 LEDGER = "topic string, partition int, from_offset long, until_offset long"

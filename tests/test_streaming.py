@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparing import rows
 from clickfunnel.operators import funnel as fn
 from clickfunnel.schemas import TOPIC_RECORD
 from clickfunnel.session import checkpoint_root
