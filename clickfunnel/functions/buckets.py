@@ -73,3 +73,17 @@ def bucket(t: Column | str, kind: str) -> Column:
         return BUCKETS[kind](t)
     except KeyError:
         raise ValueError(f"unknown bucket {kind!r}; expected one of {sorted(BUCKETS)}") from None
+
+
+# The widest span of epoch milliseconds that a timestamp (microseconds) can hold.
+MOST_MILLIS = (2**63 - 1) // 1000
+
+
+def event_time(ts: str):
+    """A time in epoch milliseconds as a timestamp; null if no timestamp can hold it.
+
+    Such times come from clocks in other units. Windows leave their events out,
+    while counts by hour index keep them.
+    """
+    t = F.col(ts)
+    return F.timestamp_millis(F.when(t.between(-MOST_MILLIS, MOST_MILLIS), t))

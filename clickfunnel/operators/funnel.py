@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfunnel.functions.buckets import bucket, hour_index_to_start
+from clickfunnel.functions.buckets import bucket, event_time, hour_index_to_start
 from clickfunnel.schemas import COUNTERS, ROLLUP, ROLLUP_KEY
 
 # What counts as a view, by name:
@@ -224,7 +224,7 @@ def windowed_funnel(
     the result has one row per window. Works on streams too; ``delay`` adds a
     watermark so that closed windows leave the state.
     """
-    timed = events.withColumn("__eventTime", F.timestamp_millis("timeStamp"))
+    timed = events.withColumn("__eventTime", event_time("timeStamp"))
     if delay is not None:
         timed = timed.withWatermark("__eventTime", delay)
     w = F.window("__eventTime", size, slide) if slide else F.window("__eventTime", size)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickfunnel.functions.buckets import event_time
 from clickfunnel.functions import buckets
 from clickfunnel.functions.codec import classify_lines, parse_activities, rejected_activities
 from clickfunnel.functions.text import fold_referrer
@@ -153,7 +154,7 @@ def sliding_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_activity_total(spark: SparkSession, root: str) -> DataFrame:
     """Valid events per 3-hour window sliding every hour, without keys."""
-    timed = activities(spark, root).withColumn("__t", F.timestamp_millis("timeStamp"))
+    timed = activities(spark, root).withColumn("__t", event_time("timeStamp"))
     windows = timed.groupBy(F.window("__t", SLIDING_SIZE, SLIDING_STEP).alias("__w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("activities")
     )

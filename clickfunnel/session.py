@@ -8,7 +8,6 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,27 +50,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme, for the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop file system."""
-    if is_local_fs(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    """Whether ``path`` exists; without a scheme it is a path of the session's default file system."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,15 +74,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` holding ``text``; fails if it already exists.
 
-    Creating a new file is atomic on Hadoop file systems, which makes it a safe
-    way to publish a pointer.
+    The text is written under a hidden name and then renamed, so readers see
+    either no file or the whole text.
     """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    hidden = _fs(spark, f"{p.getParent()}/.{p.getName()}-{uuid.uuid4().hex[:12]}")[1]
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(hidden, p):
+        fs.delete(hidden, False)
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

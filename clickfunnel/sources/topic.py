@@ -26,11 +26,15 @@ from clickfunnel.operators.offsets import starting_offsets
 from clickfunnel.schemas import ACTIVITY_COLUMNS, ACTIVITY_TOPIC
 
 
+# Kafka's mark for the oldest retained record.
+EARLIEST = -2
+
+
 def kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str = ACTIVITY_TOPIC,
-    starting_offsets: str | Mapping[int, int] = "latest",
+    starting_offsets: str | Mapping[int, int] = "earliest",
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` with Spark's Kafka source.
@@ -46,7 +50,6 @@ def kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -133,14 +136,16 @@ def kafka_stream_from_ledger(
     spark: SparkSession,
     bootstrap_servers: str,
     ledger: DataFrame,
+    partitions: int,
     topic: str = ACTIVITY_TOPIC,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` starting each partition at its stored ledger position.
 
-    An empty ledger means the end of the topic (``latest``). Only applies on a
-    first start: a query restarted from its checkpoint resumes from there.
+    ``partitions`` is how many the topic has. Those without ledger rows start at
+    their oldest retained record. Only applies on a first start: a query
+    restarted from its checkpoint resumes from there. Records lost at the broker
+    end the query with an error.
     """
-    positions = starting_offsets(ledger, topic)
-    start = positions if positions else "latest"
+    start = dict.fromkeys(range(partitions), EARLIEST) | starting_offsets(ledger, topic)
     return kafka_stream(spark, bootstrap_servers, topic, start, max_offsets_per_trigger)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickfunnel.functions.buckets import MS_PER_HOUR, bucket
+from clickfunnel.functions.buckets import MS_PER_HOUR, bucket, event_time
 from clickfunnel.functions.codec import parse_activities, rejected_activities
 from clickfunnel.operators.funnel import funnel_counters
 from clickfunnel.operators.offsets import batch_ranges
@@ -38,9 +38,6 @@ from clickfunnel.sources.topic import parse_activity_topic, rejected_topic_recor
 # watermark (this far behind the largest event time seen) passes its hour's end.
 DEFAULT_DELAY = "90 minutes"
 
-# How long a job waits for a stream to settle before it gives up.
-DEFAULT_TIMEOUT_S = 600
-
 
 def funnel_stream(events: DataFrame, bucket_kind: str = "hour_index", delay: str | None = None) -> DataFrame:
     """Running counters per product, referrer and hour over a stream of events.
@@ -56,7 +53,7 @@ def funnel_stream(events: DataFrame, bucket_kind: str = "hour_index", delay: str
         return keyed.groupBy("productId", "referrer", "timeStamp").agg(*funnel_counters())
     if bucket_kind not in ("hour_index", "hour_start"):
         raise ValueError("a watermarked stream is keyed by hour_index or hour_start")
-    timed = events.withColumn("__eventTime", F.timestamp_millis("timeStamp")).withWatermark("__eventTime", delay)
+    timed = events.withColumn("__eventTime", event_time("timeStamp")).withWatermark("__eventTime", delay)
     agg = timed.groupBy("productId", "referrer", F.window("__eventTime", "1 hour").alias("__w")).agg(*funnel_counters())
     start = F.unix_millis(F.col("__w.start"))
     ts = F.call_function("div", start, F.lit(MS_PER_HOUR).cast("bigint")) if bucket_kind == "hour_index" else start
@@ -78,16 +75,22 @@ def add_baseline(rollup: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
+def run_id(batch: DataFrame) -> str:
+    """The id of the streaming query that a micro-batch belongs to; it lasts as long as the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 def upsert_each_batch(
-    spark: SparkSession, serving_path: str, baseline: DataFrame | None = None, batch_offset: int = 0
+    spark: SparkSession, serving_path: str, baseline: DataFrame | None = None, batch_offset: int | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch's changed keys.
 
     With a ``baseline`` (totals recounted before a restart without state),
     its counters are added to the stream's running totals, so a restarted
     stream continues from the recount instead of overwriting it. A stream
-    started on a new checkpoint numbers its batches from 0 again;
-    ``batch_offset`` shifts them past the batches already in the table.
+    started on a new checkpoint numbers its batches from 0 again, so they are
+    shifted past those already in the table: by ``batch_offset``, or else by an
+    offset that the table keeps for each run.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +99,8 @@ def upsert_each_batch(
         batch.persist()
         try:
             rows = batch if baseline is None else add_baseline(batch, baseline)
-            stamped = rows.withColumn("batchId", F.lit(batch_offset + batch_id).cast("bigint"))
+            offset = serving.first_batch(spark, serving_path, run_id(batch)) if batch_offset is None else batch_offset
+            stamped = rows.withColumn("batchId", F.lit(offset + batch_id).cast("bigint"))
             serving.upsert(spark, serving_path, stamped)
         finally:
             batch.unpersist()
@@ -105,17 +109,18 @@ def upsert_each_batch(
 
 
 def write_per_batch(path: str, partition_col: str = "batchId") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch into its own ``batchId=N`` folder.
+    """A ``foreachBatch`` function writing each batch into its own ``runId=R/batchId=N`` folder.
 
     The folder is overwritten when a batch is replayed, so replays are harmless.
+    A stream with a new checkpoint is a new run and leaves earlier rows alone.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(partition_col, F.lit(batch_id).cast("bigint"))
+        rows = batch.withColumn("runId", F.lit(run_id(batch))).withColumn(partition_col, F.lit(batch_id).cast("bigint"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
+            .partitionBy("runId", partition_col)
             .parquet(path)
         )
 
@@ -131,9 +136,14 @@ def run(writer, trigger: str | None = None) -> StreamingQuery:
     return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to end, raising its error if it failed."""
-    if not query.awaitTermination(timeout_s):
+def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to end, raising its error if it failed.
+
+    It waits as long as the backlog takes, unless ``timeout_s`` is given.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     err = query.exception()
@@ -141,45 +151,49 @@ def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
         raise err
 
 
-def settle(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def settle(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Process what is available, then let one batch without input advance the watermark.
 
     For a processing-time trigger: waits until a batch with no input rows has
-    run after the data, then stops the query.
+    run after the data, then stops the query. Raises if that takes longer than
+    ``timeout_s``, when given.
     """
     query.processAllAvailable()
     last = query.lastProgress["batchId"] if query.lastProgress else -1
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    deadline = None if timeout_s is None else time.time() + timeout_s
+    while True:
+        err = query.exception()
+        if err is not None:
+            raise err
         p = query.lastProgress
         if p and p["batchId"] > last and p["numInputRows"] == 0:
             break
+        if deadline is not None and time.time() >= deadline:
+            query.stop()
+            raise TimeoutError(f"stream {query.name or query.id} did not settle in {timeout_s}s")
         time.sleep(0.2)
     query.stop()
-    err = query.exception()
-    if err is not None:
-        raise err
 
 
-def drain(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.5) -> None:
+def drain(query: StreamingQuery, timeout_s: float | None = None, poll_s: float = 0.5) -> None:
     """Stop a processing-time query once it has caught up with its source.
 
     Queries with processing-time state timeouts always schedule another batch,
     so they never report idle; this waits for a batch that read no rows while
     no data is pending, then stops the query.
     """
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    deadline = None if timeout_s is None else time.time() + timeout_s
+    while True:
         err = query.exception()
         if err is not None:
             raise err
         progress = query.lastProgress
         if progress and progress["numInputRows"] == 0 and not query.status["isDataAvailable"]:
             break
+        if deadline is not None and time.time() >= deadline:
+            query.stop()
+            raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout_s}s")
         time.sleep(poll_s)
-    else:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout_s}s")
     query.stop()
 
 
@@ -194,7 +208,7 @@ def running_funnel(
     delay: str | None = None,
     trigger: str | None = None,
     baseline: DataFrame | None = None,
-    batch_offset: int = 0,
+    batch_offset: int | None = None,
 ) -> StreamingQuery:
     """Hourly funnel over a stream of topic records, upserted into a serving table.
 

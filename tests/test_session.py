@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clickfunnel import session
 from clickfunnel.session import checkpoint_root, new_work_dir
 
 
@@ -51,3 +52,12 @@ def test_local_session_gets_a_private_folder():
     root = checkpoint_root(session)
     assert root and session.sparkContext.checkpoint == root
     assert new_work_dir(session, "x") != new_work_dir(session, "x")
+
+
+def test_text_file_appears_whole_and_only_once(spark, tmp_path):
+    path = f"{tmp_path}/notes/first"
+    session.create_text_file(spark, path, "7")
+    with pytest.raises(FileExistsError):
+        session.create_text_file(spark, path, "8")
+    assert session.read_text_file(spark, path) == "7"
+    assert session.list_names(spark, f"{tmp_path}/notes") == ["first"]

@@ -170,3 +170,29 @@ def test_restart_from_ledger_continues_from_the_recount(spark, topic_dir):
     q = recovery.restart_from_ledger(spark, _stream(spark, topic_dir), archived, ledger, serving_path, _dir(spark, "ck"))
     jobs.finish(q)
     assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 5, 1, 2)]
+
+
+def test_totals_survive_a_new_checkpoint(spark, topic_dir):
+    """A run from scratch numbers its batches after those stored, so its larger totals win."""
+    serving_path = _dir(spark, "serving")
+    for i, run in enumerate([[(H, 0), (H + MIN, 0)], [(H + 2 * MIN, 0)]]):
+        _records(spark, run, 10 * i).write.mode("append").parquet(topic_dir)
+        jobs.finish(jobs.running_funnel(spark, _stream(spark, topic_dir), serving_path, _dir(spark, "ck")))
+    assert [r["viewCount"] for r in jobs.read_serving_rollup(spark, serving_path).collect()] == [3]
+
+
+def test_ledger_keeps_rows_of_earlier_runs(spark, topic_dir):
+    ledger_path = _dir(spark, "ledger")
+    _records(spark, [(H, 0), (H + MIN, 0)], 0).write.parquet(topic_dir)
+    for _ in range(2):
+        jobs.finish(jobs.ledger_stream(_stream(spark, topic_dir), ledger_path, _dir(spark, "ck")))
+    assert rows(spark.read.parquet(ledger_path), ["from_offset", "until_offset"]) == [(0, 2), (0, 2)]
+
+
+def test_times_no_timestamp_can_hold_leave_a_watermarked_stream_running(spark, topic_dir):
+    serving_path = _dir(spark, "serving")
+    records = _records(spark, [(H, 0)], 0)
+    odd = records.withColumn("offset", F.lit(1).cast("bigint")).withColumn("value", F.lit(_line(2**63 - 1, 0)).cast("binary"))
+    records.union(odd).write.parquet(topic_dir)
+    jobs.finish(jobs.running_funnel(spark, _stream(spark, topic_dir), serving_path, _dir(spark, "ck"), delay="90 minutes"))
+    assert [r["viewCount"] for r in jobs.read_serving_rollup(spark, serving_path).collect()] == [1]
