@@ -16,6 +16,8 @@ from clickfunnel.functions.codec import classify_lines, parse_activities, reject
 from clickfunnel.functions.text import fold_referrer
 from clickfunnel.operators import funnel as fn
 from clickfunnel.schemas import ACTIVITY_COLUMNS
+from clickfunnel.session import new_work_dir
+from clickfunnel.sources.files import set_aside
 from clickfunnel.sources.tables import read_activity_lines
 
 
@@ -30,8 +32,9 @@ def parse_activity_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_activity_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines with their file and the first reason that applies."""
-    return rejected_activities(read_activity_lines(spark, root)).select("value", "path", "reason")
+    """Set rejected lines aside in a quarantine table, with their file and the first reason that applies."""
+    rejected = rejected_activities(read_activity_lines(spark, root)).select("value", "path", "reason")
+    return set_aside(rejected, new_work_dir(spark, "quarantine"))
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -101,8 +101,8 @@ def parse_activity_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_topic_records(spark: SparkSession, root: str) -> DataFrame:
-    """Topic records that are not valid activities, with a reason."""
-    return tp.rejected_topic_records(read_activity_topic(spark, root))
+    """Set topic records that are not valid activities aside in a quarantine table, with a reason."""
+    return files.set_aside(tp.rejected_topic_records(read_activity_topic(spark, root)), new_work_dir(spark, "quarantine"))
 
 
 def hourly_funnel_from_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -29,9 +29,9 @@ from clickfunnel.functions.buckets import MS_PER_HOUR, bucket, event_time
 from clickfunnel.functions.codec import parse_activities, rejected_activities
 from clickfunnel.operators.funnel import funnel_counters
 from clickfunnel.operators.offsets import batch_ranges
-from clickfunnel.schemas import ARCHIVE, ARCHIVE_PARTITION_COLUMNS, COUNTERS, OFFSET_RANGE, ROLLUP_COLUMNS, ROLLUP_KEY
+from clickfunnel.schemas import ARCHIVE_PARTITION_COLUMNS, COUNTERS, OFFSET_RANGE, ROLLUP_COLUMNS, ROLLUP_KEY
 from clickfunnel.sources import serving
-from clickfunnel.sources.archive import archive_rows
+from clickfunnel.sources.archive import archive_rows, read_archive
 from clickfunnel.sources.topic import parse_activity_topic, rejected_topic_records
 
 # Default lateness limit of the hourly stream: an event is dropped once the
@@ -80,6 +80,10 @@ def run_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
+# Micro-batches between two compactions of the serving table.
+COMPACT_EVERY = 500
+
+
 def upsert_each_batch(
     spark: SparkSession, serving_path: str, baseline: DataFrame | None = None, batch_offset: int | None = None
 ) -> Callable[[DataFrame, int], None]:
@@ -94,16 +98,11 @@ def upsert_each_batch(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch twice (its days, then the merge); cache
-        # the changed keys, which are bounded by the batch, for both.
-        batch.persist()
-        try:
-            rows = batch if baseline is None else add_baseline(batch, baseline)
-            offset = serving.first_batch(spark, serving_path, run_id(batch)) if batch_offset is None else batch_offset
-            stamped = rows.withColumn("batchId", F.lit(offset + batch_id).cast("bigint"))
-            serving.upsert(spark, serving_path, stamped)
-        finally:
-            batch.unpersist()
+        rows = batch if baseline is None else add_baseline(batch, baseline)
+        offset = serving.first_batch(spark, serving_path, run_id(batch)) if batch_offset is None else batch_offset
+        serving.upsert(spark, serving_path, rows.withColumn("batchId", F.lit(offset + batch_id).cast("bigint")))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            serving.compact(spark, serving_path)
 
     return write
 
@@ -279,7 +278,7 @@ def archive_stream(records: DataFrame, archive_path: str, checkpoint: str, trigg
 
 def read_stream_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Committed rows of a stream-written archive (the sink's log hides partial batches)."""
-    return spark.read.schema(ARCHIVE).parquet(archive_path).select(*ARCHIVE.fieldNames())
+    return read_archive(spark, archive_path)
 
 
 def ledger_stream(records: DataFrame, ledger_path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

@@ -136,3 +136,11 @@ def test_with_source_props_matches_brute_force(spark, sf001):
             assert (props["fromOffset"], props["untilOffset"]) == (str(best[0]), str(best[1]))
         else:
             assert "untilOffset" not in props
+
+
+def test_repeated_property_keys_keep_the_last_value(spark):
+    parsed = spark.sql("""SELECT from_json('{"a":"1","b":"3","a":"2"}', 'map<string,string>') AS props""")
+    events = parsed.selectExpr("0 AS partition", "5L AS offset", "props AS inputProps")
+    ledger = spark.createDataFrame([("t", 0, 0, 9)], "topic string, partition int, from_offset long, until_offset long")
+    found = off.with_source_props(events, ledger, topic="t").first()["inputProps"]
+    assert found == {"a": "2", "b": "3", "topic": "t", "kafkaPartition": "0", "fromOffset": "0", "untilOffset": "9"}
