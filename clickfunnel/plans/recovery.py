@@ -16,10 +16,10 @@ from clickfunnel.functions.buckets import MS_PER_HOUR
 from clickfunnel.operators import funnel as fn
 from clickfunnel.operators import offsets as off
 from clickfunnel.schemas import ROLLUP_COLUMNS
-from clickfunnel.session import new_work_dir
+from clickfunnel.session import exists, new_work_dir
 from clickfunnel.sources import serving
 from clickfunnel.sources.tables import read_activity_topic, read_archive, read_offset_ledger
-from clickfunnel.streaming.jobs import running_funnel
+from clickfunnel.streaming.jobs import running_funnel, save_start, start_note
 
 LATENESS_MS = 90 * 60 * 1000
 
@@ -57,16 +57,20 @@ def restart_from_ledger(
     adds its running totals to that recount, so no open hour is overwritten
     with a partial count. Its batches are numbered after those already in the
     table. ``records`` is the topic stream; records before the stored
-    positions are skipped.
+    positions are skipped. All of this is decided once per ``checkpoint``: a
+    further call, or :func:`running_funnel` on it, continues the same stream.
     """
+    if exists(spark, start_note(checkpoint)):
+        return running_funnel(spark, records, serving_path, checkpoint, delay, trigger)
     base_path = new_work_dir(spark, "serving-baseline")
     open_hours_baseline(archive).write.parquet(base_path)
-    baseline = spark.read.parquet(base_path)
-    serving.override(spark, serving_path, baseline)
+    serving.override(spark, serving_path, spark.read.parquet(base_path))
     top = serving.read_serving_rows(spark, serving_path).agg(F.max("batchId")).first()[0]
     offset = 0 if top is None else int(top) + 1
-    resumed = off.read_from_resume(records, off.stored_positions(ledger))
-    return running_funnel(spark, resumed, serving_path, checkpoint, delay, trigger, baseline=baseline, batch_offset=offset)
+    positions = new_work_dir(spark, "positions")
+    off.stored_positions(ledger).write.parquet(positions)
+    save_start(spark, checkpoint, positions, base_path, offset)
+    return running_funnel(spark, records, serving_path, checkpoint, delay, trigger)
 
 
 def recompute_open_hours(spark: SparkSession, root: str) -> DataFrame:

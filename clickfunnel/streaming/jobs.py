@@ -17,6 +17,7 @@ Sources are any streaming DataFrame: a Kafka subscription in production
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
 
@@ -28,8 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clickfunnel.functions.buckets import MS_PER_HOUR, bucket, event_time
 from clickfunnel.functions.codec import parse_activities, rejected_activities
 from clickfunnel.operators.funnel import funnel_counters
-from clickfunnel.operators.offsets import batch_ranges
+from clickfunnel.operators.offsets import batch_ranges, from_positions
 from clickfunnel.schemas import ARCHIVE_PARTITION_COLUMNS, COUNTERS, OFFSET_RANGE, ROLLUP_COLUMNS, ROLLUP_KEY
+from clickfunnel.session import create_text_file, exists, read_text_file
 from clickfunnel.sources import serving
 from clickfunnel.sources.archive import archive_rows, read_archive
 from clickfunnel.sources.topic import parse_activity_topic, rejected_topic_records
@@ -196,6 +198,22 @@ def drain(query: StreamingQuery, timeout_s: float | None = None, poll_s: float =
     query.stop()
 
 
+def start_note(checkpoint: str) -> str:
+    """The file beside a checkpoint that says what its stream started from."""
+    return f"{checkpoint.rstrip('/')}-start.json"
+
+
+def save_start(spark: SparkSession, checkpoint: str, positions: str, totals: str, first_batch: int) -> None:
+    """Note that the stream of a new ``checkpoint`` starts without state.
+
+    It reads each partition from its offset in the table ``positions``, adds the
+    recounted ``totals`` (also a table) to its own, and numbers its batches from
+    ``first_batch``. Every later start from the checkpoint does the same.
+    """
+    start = {"positions": positions, "totals": totals, "first_batch": first_batch}
+    create_text_file(spark, start_note(checkpoint), json.dumps(start))
+
+
 # Jobs ------------------------------------------------------------------------
 
 
@@ -206,16 +224,18 @@ def running_funnel(
     checkpoint: str,
     delay: str | None = None,
     trigger: str | None = None,
-    baseline: DataFrame | None = None,
-    batch_offset: int | None = None,
 ) -> StreamingQuery:
     """Hourly funnel over a stream of topic records, upserted into a serving table.
 
     Keys are (productId, referrer, hour index). With no ``delay`` (the default)
-    a late event adds to its own hour however late it is. ``baseline`` and
-    ``batch_offset`` are for restarts without state (see
-    :func:`upsert_each_batch`).
+    a late event adds to its own hour however late it is. A checkpoint that
+    began from the offset ledger (see :func:`save_start`) goes on from there.
     """
+    baseline = batch_offset = None
+    if exists(spark, start_note(checkpoint)):
+        start = json.loads(read_text_file(spark, start_note(checkpoint)))
+        records = from_positions(records, spark.read.parquet(start["positions"]))
+        baseline, batch_offset = spark.read.parquet(start["totals"]), start["first_batch"]
     events = parse_activity_topic(records)
     agg = funnel_stream(events, "hour_index", delay)
     writer = (

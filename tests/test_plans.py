@@ -41,6 +41,15 @@ def test_rollup_aggregates_before_the_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
+def test_a_restart_leaves_topic_values_in_place(spark, sf001):
+    plan = _plan(operations.stream_restart_read(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_stamping_events_needs_no_window(spark, sf001):
+    assert "Window" not in _plan(operations.with_source_props(spark, sf001))
+
+
 def test_scan_reads_only_the_text_column(spark, sf001):
     plan = _plan(batch.hourly_funnel(spark, sf001))
     assert "ReadSchema: struct<value:string>" in plan

@@ -13,6 +13,7 @@ from comparing import rows
 from clickfunnel.operators import funnel as fn
 from clickfunnel.schemas import TOPIC_RECORD
 from clickfunnel.session import checkpoint_root
+from clickfunnel.sources import serving
 from clickfunnel.sources import topic as tp
 from clickfunnel.streaming import jobs, state
 
@@ -139,7 +140,20 @@ def test_expire_idle_funnel_equals_batch_before_any_timeout(spark, topic_dir):
     q = state.expire_idle_funnel(spark, _stream(spark, topic_dir), serving_path, _dir(spark, "ck"), trigger="1 second")
     jobs.drain(q, timeout_s=120)
     batch = fn.hourly_funnel(tp.parse_activity_topic(spark.read.parquet(topic_dir)), bucket_kind="hour_index")
-    assert rows(jobs.read_serving_rollup(spark, serving_path)) == rows(batch)
+    assert rows(serving.read_summed_serving(spark, serving_path)) == rows(batch)
+
+
+def test_a_key_that_returns_after_idling_adds_to_its_stored_total(spark, topic_dir):
+    serving_path, checkpoint = _dir(spark, "serving"), _dir(spark, "ck")
+    for first, events in [(0, [(H, 0), (H + 1, 1)]), (2, [(H + MIN, 0)])]:
+        _records(spark, events, first).write.mode("append").parquet(topic_dir)
+        q = state.expire_idle_funnel(spark, _stream(spark, topic_dir), serving_path, checkpoint, idle_ms=1, trigger="1 second")
+        jobs.drain(q, timeout_s=120)
+    stored = serving.read_serving_rows(spark, serving_path)
+    assert rows(stored, ["viewCount", "cartCount"]) == [(1, 0), (2, 1)]
+    assert rows(serving.read_summed_serving(spark, serving_path)) == [(1001, "bing", 412393, 3, 1, 0)]
+    serving.compact(spark, serving_path)
+    assert rows(serving.read_summed_serving(spark, serving_path)) == [(1001, "bing", 412393, 3, 1, 0)]
 
 
 def test_windowed_funnel_on_a_stream_equals_batch(spark, topic_dir):
@@ -156,7 +170,6 @@ def test_windowed_funnel_on_a_stream_equals_batch(spark, topic_dir):
 def test_restart_from_ledger_continues_from_the_recount(spark, topic_dir):
     from clickfunnel.plans import recovery
     from clickfunnel.sources import archive as arc
-    from clickfunnel.sources import serving
 
     events = [(H + 5 * MIN, 0), (H + 10 * MIN, 1), (H + 15 * MIN, 2), (H + 20 * MIN, 0), (H + 25 * MIN, 2)]
     records = _records(spark, events, 0)
@@ -167,9 +180,17 @@ def test_restart_from_ledger_continues_from_the_recount(spark, topic_dir):
     serving_path = _dir(spark, "serving")
     served = fn.hourly_funnel(tp.parse_activity_topic(records.where("offset < 3")), bucket_kind="hour_index")
     serving.upsert(spark, serving_path, served.withColumn("batchId", F.lit(7).cast("bigint")))
-    q = recovery.restart_from_ledger(spark, _stream(spark, topic_dir), archived, ledger, serving_path, _dir(spark, "ck"))
-    jobs.finish(q)
+    checkpoint = _dir(spark, "ck")
+    restart = lambda: recovery.restart_from_ledger(spark, _stream(spark, topic_dir), archived, ledger, serving_path, checkpoint)
+    jobs.finish(restart())
     assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 5, 1, 2)]
+    # A second restart, and a plain start from the checkpoint, go on from the same recount.
+    _records(spark, [(H + 30 * MIN, 0)], 5).write.mode("append").parquet(topic_dir)
+    jobs.finish(restart())
+    assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 6, 1, 2)]
+    _records(spark, [(H + 35 * MIN, 1)], 6).write.mode("append").parquet(topic_dir)
+    jobs.finish(jobs.running_funnel(spark, _stream(spark, topic_dir), serving_path, checkpoint, delay="90 minutes"))
+    assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 7, 2, 2)]
 
 
 def test_totals_survive_a_new_checkpoint(spark, topic_dir):
