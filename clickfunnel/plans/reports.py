@@ -83,6 +83,6 @@ def batch_funnel_sql_report(
     return spark.sql(FUNNEL_REPORT_SQL.format(view=view, products=ids))
 
 
-def show_report(report: DataFrame, n: int = 1000) -> None:
-    """Print report rows in their order."""
+def show_report(report: DataFrame, n: int) -> None:
+    """Print the first ``n`` report rows in their order."""
     report.show(n, truncate=False)
