@@ -5,14 +5,17 @@ to be good, the target, and one from all documents, the background. A document
 that the target model predicts better than the background model does resembles
 the target. Its score is the difference of the loss per word.
 
-The vocabulary is hashed: words and word pairs fall into a fixed number of
-slots, the same for both models. So the models have one size for any corpus,
-are counted over all of it, and can be sent to every task.
+Counts are exact, so the vocabulary grows with the corpus and stays spread over
+the tasks. Each document's distinct words and pairs are dealt out by their
+hashes; where all entries of a word meet, its counts are known and the entries
+are priced. Only the costs go back to the documents. Words and pairs that stand
+in many documents would crowd one task. They are few, so tasks count them in
+place and get their sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,87 +24,214 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.llm.shingles import run_hashes, word_hashes
-from clickfunnel.llm.tables import ROWS_AT_ONCE, computed, documents, stored
+from clickfunnel.llm.tables import MOST_BROADCAST_KEYS, ROWS_AT_ONCE, computed, documents, stored
 from clickfunnel.sources.tables import read_table
 
-WORD_BITS = 18
-PAIR_BITS = 18
-#: Share of the probability that all slots have in equal parts.
+#: An unseen word counts as this share of one occurrence in all documents.
 UNSEEN_SHARE = 0.1
-SLOTS = (1 << WORD_BITS) + (1 << PAIR_BITS)
+#: Words and pairs in more than this share of so many documents looked at are counted in place.
+COMMON_SHARE = 0.01
+LOOKED_AT = 2000
+#: Entries that a task gathers before it deals them out, and entries that meet in one group.
+GATHERED = 1_000_000
+GROUP = 2_000_000
+#: Costs return in groups of up to 2 to this power documents.
+ROW_BITS = 12
 
+ENTRIES = "part long, tokens binary, rows binary, times binary"
+COSTS = "part long, pairs boolean, rows binary, costs binary"
 
-def slots(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of a text's words, and of its pairs of neighbouring words."""
+
+def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's distinct words and pairs of neighbouring words, and how often each occurs.
+
+    They are sorted; the highest bit tells pairs from words.
+    """
     words = word_hashes(text, lower=True)
     pairs = run_hashes(words, 2) if len(words) > 1 else words[:0]
-    pick = lambda h, bits: (h >> np.uint64(64 - bits)).astype(np.int64)
-    return pick(words, WORD_BITS), pick(pairs, PAIR_BITS) + (1 << WORD_BITS)
+    one = np.uint64(1)
+    return np.unique(np.concatenate([words >> one, pairs >> one | one << np.uint64(63)]), return_counts=True)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """8-byte values as bytes, all first bytes first, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all rows of a column of ``packed`` arrays."""
+    parts = [np.frombuffer(data, np.uint8).reshape(8, -1).T for data in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
 
 
 @dataclass(frozen=True)
-class Model:
-    """Counts of words and pairs. Both models give an unseen slot the same small chance, whatever their size."""
+class Totals:
+    """How many words and how many pairs the target documents and all documents have."""
 
-    counts: np.ndarray
+    target: tuple[int, int]
+    background: tuple[int, int]
 
-    def loss(self, words: np.ndarray, pairs: np.ndarray) -> float:
-        """Bits per word: the mean of what a text's words cost and what its pairs of neighbours cost."""
-        total = max(float(self.counts[: 1 << WORD_BITS].sum()), 1.0)
-        cost = lambda slots, bits: -np.log2((1 - UNSEEN_SHARE) * self.counts[slots] / total + UNSEEN_SHARE / (1 << bits))
-        return float(cost(words, WORD_BITS).mean() + cost(pairs, PAIR_BITS).mean()) / 2
+    def costs(self, target: np.ndarray, background: np.ndarray, pairs: np.ndarray | int) -> np.ndarray:
+        """Bits that words or pairs with these counts cost more under the target model than under the background.
 
+        Both models give an unseen word the same small chance, whatever their size.
+        """
+        of_target, of_all = (np.maximum(x, 1)[pairs] for x in (self.target, self.background))
+        chance = lambda counts, total: (1 - UNSEEN_SHARE) * counts / total + UNSEEN_SHARE / of_all
+        return np.log2(chance(background, of_all) / chance(target, of_target))
 
-def count_models(docs: DataFrame) -> tuple[Model, Model]:
-    """The target model and the background model of ``docs`` (``text``, ``is_target``).
 
-    Tasks count on their own; the counts of each slot are then added up.
-    """
+@dataclass(frozen=True)
+class Common:
+    """Sorted hashes of common words and pairs."""
+
+    tokens: np.ndarray
+
+    def split(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``found`` are common, and the places of those."""
+        at = np.searchsorted(self.tokens, found)
+        known = at < len(self.tokens)
+        known[known] = self.tokens[at[known]] == found[known]
+        return known, at[known]
+
+
+def common_tokens(index: DataFrame) -> Common:
+    """Words and pairs that stand in many of some documents. The choice spreads the work and changes no score."""
+    step = max(1, index.count() // LOOKED_AT)
+    some = index.where(F.pmod(F.xxhash64("row"), F.lit(step)) == 0).select("row", F.col("doc.text").alias("text"))
+    start = lambda: lambda text: (tokens(text)[0].view(np.int64),)
+    found = computed(some, "text", start, "tokens array<long>").select(F.explode("tokens").alias("token"))
+    often = found.groupBy("token").count().where(F.col("count") > COMMON_SHARE * LOOKED_AT).toArrow()
+    return Common(np.sort(often.column("token").to_numpy().astype(np.int64).view(np.uint64)))
+
+
+def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """Row, whether it is a target, tokens and their times of each document (``row``, ``is_target``, ``text``)."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            for row, good, text in zip(*(column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns)):
+                yield row, good, *tokens(text)
+
+
+def count_common(texts: DataFrame, common: Common) -> np.ndarray:
+    """Counts of the common tokens in the target documents and in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                found = [np.concatenate(slots(text)) for text in part.column("text").to_pylist()]
-                good = part.column("is_target").to_pylist()
-                counts[1] += np.bincount(np.concatenate(found), minlength=SLOTS)
-                if any(good):
-                    counts[0] += np.bincount(np.concatenate([x for x, yes in zip(found, good) if yes]), minlength=SLOTS)
+        counts = np.zeros((2, len(common.tokens)), np.int64)
+        for _, good, found, times in each_text(batches):
+            known, at = common.split(found)
+            counts[1][at] += times[known]
+            if good:
+                counts[0][at] += times[known]
         used = np.flatnonzero(counts[1])
-        columns = [pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])]
-        yield pa.RecordBatch.from_arrays(columns, ["slot", "target", "background"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[0][used], counts[1][used])], ["at", "target", "background"])
 
-    parts = docs.select("text", "is_target").mapInArrow(count, "slot long, target long, background long")
-    sums = parts.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    counts = np.zeros((2, SLOTS), np.float32)
+    parts = texts.mapInArrow(count, "at long, target long, background long")
+    sums = parts.groupBy("at").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
+    counts = np.zeros((2, len(common.tokens)), np.int64)
     for row, name in zip(counts, ("target", "background")):
-        row[sums.column("slot").to_numpy()] = sums.column(name).to_numpy()
-    return Model(counts[0]), Model(counts[1])
+        row[sums.column("at").to_numpy()] = sums.column(name).to_numpy()
+    return counts
+
+
+def dealt(common: Common, groups: int) -> Callable:
+    """Deals out the entries of all but common tokens by hash; the first half of the groups has words, the other pairs."""
+
+    def deal(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        found, rows, times = (np.concatenate(x) for x in zip(*gathered))
+        order = np.argsort(found)
+        found, rows, times = found[order], rows[order], times[order]
+        part = ((found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        parts, starts = np.unique(part, return_index=True)
+        cut = lambda x: pa.array([packed(piece) for piece in np.split(x, starts[1:])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(parts), cut(found), cut(rows), cut(times)], ["part", "tokens", "rows", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, n = [], 0
+        for row, good, found, times in each_text(batches):
+            rare = ~common.split(found)[0]
+            if rare.any():
+                times = times[rare] * 2 + good
+                gathered.append((found[rare], np.full(len(times), row), times))
+                n += len(times)
+            if n >= GATHERED:
+                yield deal(gathered)
+                gathered, n = [], 0
+        if n:
+            yield deal(gathered)
+
+    return run
+
+
+def priced(totals: Totals, groups: int) -> Callable:
+    """Counts the tokens of one group and sums up what they cost each document."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        found, rows, times = (unpacked(table.column(name), kind) for name, kind in (("tokens", np.uint64), ("rows", np.int64), ("times", np.int64)))
+        times, good = times >> 1, times & 1
+        _, which = np.unique(found, return_inverse=True)
+        pairs = int(2 * key[0].as_py() >= groups)
+        costs = totals.costs(np.bincount(which, times * good), np.bincount(which, times), pairs)
+        rows, which_row = np.unique(rows, return_inverse=True)
+        sums = np.bincount(which_row, costs[which] * times)
+        parts, starts = np.unique(rows >> ROW_BITS, return_index=True)
+        cut = lambda x: pa.array([packed(piece) for piece in np.split(x, starts[1:])], pa.binary())
+        return pa.table([pa.array(parts), pa.array([bool(pairs)] * len(parts)), cut(rows), cut(sums)], ["part", "pairs", "rows", "costs"])
+
+    return run
+
+
+def summed(table: pa.Table) -> pa.Table:
+    """The costs of each document, from all groups of tokens."""
+    rows, costs = unpacked(table.column("rows"), np.int64), unpacked(table.column("costs"), np.float64)
+    pairs = np.repeat(table.column("pairs").to_numpy(), [len(x) // 8 for x in table.column("rows").to_pylist()])
+    rows, which = np.unique(rows, return_inverse=True)
+    return pa.table([rows, np.bincount(which, costs * ~pairs), np.bincount(which, costs * pairs)], ["row", "words", "pairs"])
 
 
 def scored(docs: DataFrame, is_target: Column) -> DataFrame:
     """``docs`` with ``score``, the loss per word under the target model less that under the background.
 
+    The loss is the mean of what words cost and what pairs of neighbours cost.
     Lower is closer to the target. Texts of fewer than two words, and null
     texts, score 0. Without any target document the score says nothing.
     """
-    target, background = count_models(docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target")))
-
-    def score(text: str | None) -> tuple:
-        words, pairs = slots(text)
-        if not len(pairs):
-            return (0.0,)
-        return (target.loss(words, pairs) - background.loss(words, pairs),)
-
-    found = computed(docs.select(F.struct("*").alias("doc")), "doc.text", lambda: score, "score double")
+    marked = docs.select(F.struct("*").alias("doc"), F.coalesce(is_target, F.lit(False)).alias("is_target"))
+    marked = marked.withColumn("row", F.monotonically_increasing_id())
+    index = stored(computed(marked, "doc.text", lambda: lambda text: (len((text or "").encode().split()),), "n long"), "documents")
+    n_pairs = F.greatest(F.col("n") - 1, F.lit(0))
+    sums = index.select(*(F.coalesce(F.sum(x), F.lit(0)) for x in (F.when(F.col("is_target"), F.col("n")), F.when(F.col("is_target"), n_pairs), "n", n_pairs))).first()
+    totals = Totals(tuple(sums[:2]), tuple(sums[2:]))
+
+    texts = index.select("row", "is_target", F.col("doc.text").alias("text"))
+    common = common_tokens(index)
+    target, background = count_common(texts, common)
+    known_costs = totals.costs(target, background, (common.tokens >> np.uint64(63)).astype(np.int64))
+    n_words = int(np.searchsorted(common.tokens, np.uint64(1 << 63)))
+
+    def start():
+        def cost(text: str | None) -> tuple:
+            found, times = tokens(text)
+            known, at = common.split(found)
+            costs = known_costs[at] * times[known]
+            return float(costs[at < n_words].sum()), float(costs[at >= n_words].sum())
+
+        return cost
+
+    often = computed(texts.select("row", "text"), "text", start, "words double, pairs double").drop("text")
+    groups = 2 * (1 + sum(totals.background) // (2 * GROUP))
+    costs = texts.mapInArrow(dealt(common, groups), ENTRIES).groupBy("part").applyInArrow(priced(totals, groups), COSTS)
+    rare = costs.groupBy("part").applyInArrow(summed, "row long, words double, pairs double")
+    both = often.union(rare).groupBy("row").agg(F.sum("words").alias("words"), F.sum("pairs").alias("pairs"))
+    score = F.when(F.col("n") > 1, (F.col("words") / F.col("n") + F.col("pairs") / n_pairs) / 2).otherwise(0.0)
     kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "score"]
-    return found.select(*kept, "score")
+    return index.select("row", "doc", "n").join(both, "row").select(*kept, score.alias("score"))
 
 
 def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its score; the target are the documents labelled good and not toxic."""
     good = read_table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    good = stored(good.withColumn("is_target", F.lit(True)), "target")
     docs = documents(spark, root, "doc_id", "text")
-    marked = docs.join(stored(good.withColumn("is_target", F.lit(True)), "target"), "doc_id", "left")
+    marked = docs.join(F.broadcast(good) if good.count() <= MOST_BROADCAST_KEYS else good, "doc_id", "left")
     return scored(marked, F.col("is_target")).select("doc_id", "score")

@@ -204,6 +204,30 @@ def test_score_tells_target_like_texts_apart(spark):
     assert held_out.max() < scores[scores["doc_id"].between(60, 99)]["score"].min()
 
 
+def test_scores_follow_from_exact_counts(spark):
+    r = random.Random(6)
+    text = lambda: " ".join(r.choice(["the", "of", f"w{r.randrange(400_000)}"]) for _ in range(2000))
+    rows = [(i, text(), i % 3 == 0) for i in range(300)] + [(300, "alone", True), (301, None, None)]
+    counts, totals = {}, {}
+    runs = lambda text, size: list(zip(*(text.split()[i:] for i in range(size))))
+    for _, text, good in rows[:-1]:
+        for size in (1, 2):
+            for run in runs(text, size):
+                for model in ("all", "good")[: 1 + good]:
+                    counts[model, run] = counts.get((model, run), 0) + 1
+                    totals[model, size] = totals.get((model, size), 0) + 1
+
+    def loss(model, text, size):
+        chance = lambda run: 0.9 * counts.get((model, run), 0) / totals[model, size] + 0.1 / totals["all", size]
+        return -np.mean([np.log2(chance(run)) for run in runs(text, size)])
+
+    found = scoring.scored(spark.createDataFrame(rows, "doc_id long, text string, good boolean"), F.col("good"))
+    scores = {row["doc_id"]: row["score"] for row in found.collect()}
+    assert len(scores) == len(rows) and scores[300] == scores[301] == 0
+    for i, text, _ in rows[:20]:
+        assert scores[i] == pytest.approx(sum(loss("good", text, n) - loss("all", text, n) for n in (1, 2)) / 2)
+
+
 def test_empty_tables(spark, root):
     for query in (quality.document_quality, jaccard.similar_documents, passages.remaining_text, mixing.mixed_documents, secret_scan.secret_spans):
         assert query(spark, f"{root}/empty").isEmpty()
