@@ -49,9 +49,13 @@ class Likeness:
         """The set as sorted hashes; a text shorter than a shingle has one, an empty text none."""
         return np.unique(run_hashes(word_hashes(text, lower=True), self.words))
 
+    def least_common(self, size: int) -> int:
+        """The fewest tokens that a set of ``size`` has in common with any set alike."""
+        return -(self.percent * size // -100)
+
     def prefix(self, size: int, shared: int) -> int:
         """How many first tokens of a set of ``size`` hold ``shared`` tokens of any set alike."""
-        return min(size, size + self.percent * size // -100 + shared)
+        return min(size, size - self.least_common(size) + shared)
 
     def prefix_column(self, size: Column, shared: Column) -> Column:
         return F.least(size, size - F.ceil(size * self.percent / F.lit(100.0) - 1e-9) + shared)
@@ -98,7 +102,8 @@ def chosen_prefix(tokens: np.ndarray, popular: np.ndarray, usual: float, likenes
     at = popular[slots(tokens)]
     order = np.lexsort((tokens, at))
     met = np.cumsum(np.maximum(at[order] - usual, 0) + CHANCE_MEETINGS)
-    lengths = [likeness.prefix(len(tokens), shared) for shared in range(1, MOST_SHARED + 1)]
+    most = min(MOST_SHARED, likeness.least_common(len(tokens)))
+    lengths = [likeness.prefix(len(tokens), shared) for shared in range(1, most + 1)]
     costs = [met[length - 1] * (1 + COMPARISON_COST / (k + 1)) for k, length in enumerate(lengths)]
     shared = int(np.argmin(costs)) + 1
     return tokens[order[: lengths[shared - 1]]], shared

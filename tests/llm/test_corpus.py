@@ -119,6 +119,16 @@ def test_near_duplicates_match_all_pairs(spark, root, docs):
     assert listed(kept, "doc_id") == in_order((i,) for i in (1, 4, 5, None, 6, 7, 8, 9, 10))
 
 
+def test_short_near_duplicates_are_found(spark):
+    rows = []
+    for n in (8, 9, 10):
+        text = [f"{w}{n}" for w in WORDS[:n]]
+        rows += [(10 * n, " ".join(text)), (10 * n + 1, " ".join(text[:-1]))]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    # Five-word runs in common: 3 of 4, 4 of 5 and 5 of 6.
+    assert listed(kept, "doc_id") == [(80,), (81,), (90,), (100,)]
+
+
 def test_repeated_passages_match_all_windows(spark, root):
     first = {}
     for doc_id, text, _ in ROWS:
