@@ -26,13 +26,15 @@ class Rule:
     """A kind of secret. Of overlapping matches the leftmost counts, then the longest.
 
     ``value_after`` describes what stands before the value proper; a match whose
-    value is shorter than ``least`` is dropped.
+    value is shorter than ``least`` is dropped. ``more`` describes what belongs to
+    a match if it follows; it takes no part in finding where matches begin.
     """
 
     kind: str
     pattern: str
     value_after: str = ""
     least: int = 0
+    more: str = ""
 
 
 def either_case(word: str) -> str:
@@ -47,9 +49,14 @@ COMMON = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+#: What follows the first line of a private key: all up to its last line or, where that is missing, the lines that look like a key.
+KEY_LINES = (
+    r"([\x00-,.-\xff]|-{1,4}[\x00-,.-\xff])*-----END [A-Z ]*PRIVATE KEY-----"
+    r"|([\x20\t\r\n]*[A-Za-z-]+:\x20[\x20-\x7e]*)*([\x20\t\r\n\\]+[A-Za-z0-9+/=]{16,})+([\x20\t\r\n\\]+[A-Za-z0-9+/=]+)?"
+)
 #: Further formats that their first characters give away.
 FORMATS = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", more=KEY_LINES),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]+", "gh[opsu]_", 36),
 )
@@ -63,7 +70,7 @@ def compile_rules(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton],
     """The automaton that finds where matches begin, and per rule those for its match and what precedes its value."""
     return (
         build([r.pattern for r in rules], backward=True, anywhere=True),
-        [build([r.pattern]) for r in rules],
+        [build([f"({r.pattern})({r.more})?" if r.more else r.pattern]) for r in rules],
         [build([r.value_after]) if r.value_after else None for r in rules],
     )
 

@@ -100,6 +100,23 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0]["n_chars"] == len(masked[0]["text"]) and masked[1]["text"] is None
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys.
+    lines = "\n".join("Mq7+/xZ0" * 8 for _ in range(3)) + "\nMq7x=="
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    key = f"{first}\n{lines}\n{last}"
+    locked = f"{first}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0AF1\n\n{lines}"
+    texts = {
+        f"a {key} b - c\n{key}\nd": "a <private_key> b - c\n<private_key>\nd",
+        "k = '" + key.replace("\n", "\\n") + "'": "k = '<private_key>'",
+        f"a {locked}\n{last} b": "a <private_key> b",
+        f"cut off: {locked}": "cut off: <private_key>",
+        f"the line {first} begins a key": "the line <private_key> begins a key",
+    }
+    masked = secret_scan.mask_secrets(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert [row["text"] for row in masked.collect()] == list(texts.values())
+
+
 def test_near_duplicates_match_all_pairs(spark, root, docs):
     sets = []
     for _, text, _ in ROWS:
