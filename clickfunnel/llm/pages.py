@@ -21,8 +21,9 @@ from clickfunnel.llm.labelled_pages import PAGES
 from clickfunnel.llm.tables import computed
 from clickfunnel.sources.tables import read_table
 
-#: Elements whose text is never shown as running text.
-UNSEEN = frozenset("script style noscript template head title svg math iframe object select textarea button option".split())
+#: Elements whose text is never shown as running text. All need an end tag; ``head`` and ``option``, which do not, have no
+#: text besides that of such elements or stand in them.
+UNSEEN = frozenset("script style noscript template title svg math iframe object select datalist textarea button".split())
 #: Elements that stay within a line; every other tag begins a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"

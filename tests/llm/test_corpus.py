@@ -223,6 +223,13 @@ def test_main_text_of_pages_not_trained_on(spark):
     assert [r["text"] for r in pages.extract_text(table).orderBy("page_id").collect()] == ["A & B\nShort.\nMore words", "", ""]
 
 
+def test_end_tags_may_be_left_out():
+    text = lambda html: [block[0] for block in pages.blocks(html)]
+    assert text("<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>One<p>Two") == ["One", "Two"]
+    assert text("<p>One</p><datalist><option>A<option>B</datalist><p>Two</p>") == ["One", "Two"]
+    assert text("<p>One</p><select><option>A<option>B</select><p>Two</p>") == ["One", "Two"]
+
+
 def test_score_tells_target_like_texts_apart(spark):
     other = lambda seed: " ".join(w[::-1] for w in prose(seed, 100).split())
     rows = [(i, prose(i, 100), i < 40) for i in range(60)] + [(i, other(i), False) for i in range(60, 100)] + [(100, None, None)]
