@@ -33,12 +33,22 @@ INLINE = frozenset(
 HOLDERS = frozenset("div section article main nav aside footer header form ul ol table tr td th dl figure details dialog body".split())
 CONTENT = frozenset({"article", "main"})
 SURROUNDINGS = frozenset({"nav", "aside", "footer", "form", "dialog", "menu"})
-CONTENT_NAMES = re.compile(r"\b(article|content|main|post|entry|story)([-_]?(body|text|content))?\b", re.I)
-SURROUNDING_NAMES = re.compile(
-    r"\b(ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|alert|nav\w*|menu|breadcrumbs?|sidebar|aside"
-    r"|widget|footer|header|masthead|comments?|replies|discussion|share|social|related|recommended|newsletter|subscribe|login"
-    r"|popup|modal)\b",
-    re.I,
+#: Elements that hold no main text, even in an ``article`` or ``main`` of their own.
+ASIDES = frozenset({"nav", "aside", "footer"})
+
+
+def names(words: str) -> re.Pattern:
+    """Matches whole names made of one of ``words`` and common additions: ``site-footer``, but not ``page-with-footer``."""
+    before = "site|page|main|global|top|bottom|left|right|primary|secondary|post|article|entry|blog|user|reader|social|cookies?|email"
+    after = r"body|text|content|area|bar|box|block|list|item|links?|section|wrap|wrapper|container|inner|slot|unit|form|\d"
+    return re.compile(rf"(?<!\S)(({before})[-_]?)*({words})([-_]?({after}))*(?!\S)", re.I)
+
+
+CONTENT_NAMES = names("article|content|main|post|entry|story")
+ASIDE_NAMES = names("sidebar|aside|widget|comments?|replies|discussion|related|recommended")
+SURROUNDING_NAMES = names(
+    r"ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|alert|nav\w*|menu|breadcrumbs?|footer|header|masthead"
+    "|share|social|newsletter|subscribe|login|popup|modal"
 )
 
 
@@ -46,13 +56,13 @@ class Blocks(HTMLParser):
     """Collects ``(text, words, linked words, place)`` per block.
 
     ``place`` is 1 within content, -1 within surroundings, 0 if nothing says so;
-    the innermost element that tells decides.
+    the innermost element that tells decides. Comments and asides hold no content.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
-        self.holders: list[tuple[str, int]] = []
+        self.holders: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.unseen, self.links, self.linked = "", 0, 0
 
@@ -78,19 +88,19 @@ class Blocks(HTMLParser):
             self.end_block()
             self.links = 0
             if tag in HOLDERS:
-                self.holders.append((tag, self.told(tag, attributes)))
-
-    def told(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
-        """The place of an element: by its tag, else its class, id and role, else as around it."""
-        around = self.place()
-        if tag in SURROUNDINGS or tag == "header" and around < 1:
-            return -1
-        names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
-        if names and tag != "body" and SURROUNDING_NAMES.search(names.replace("_", " ")):
-            return -1
+                self.holders.append((tag, *self.told(tag, attributes)))
+
+    def told(self, tag: str, attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
+        """The place of an element, by its tag, else its class, id and role, else as around it; and whether it is in an aside."""
+        around, aside = self.place(), bool(self.holders) and self.holders[-1][2]
+        named = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role")) if tag != "body" else ""
+        if aside or tag in ASIDES or ASIDE_NAMES.search(named):
+            return -1, True
         if tag in CONTENT:
-            return 1 if around >= 0 else around
-        return 1 if around == 0 and tag != "body" and CONTENT_NAMES.search(names) else around
+            return 1, False
+        if tag in SURROUNDINGS or tag == "header" and around < 1 or SURROUNDING_NAMES.search(named):
+            return -1, False
+        return (1 if around == 0 and CONTENT_NAMES.search(named) else around), False
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -100,7 +110,7 @@ class Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
             self.end_block()
-            if any(holder == tag for holder, _ in self.holders):
+            if any(holder[0] == tag for holder in self.holders):
                 while self.holders.pop()[0] != tag:
                     pass
 

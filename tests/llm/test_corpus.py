@@ -230,6 +230,19 @@ def test_end_tags_may_be_left_out():
     assert text("<p>One</p><select><option>A<option>B</select><p>Two</p>") == ["One", "Two"]
 
 
+@pytest.mark.parametrize("around", ['div class="has-sidebar"', 'div class="page-with-header"', "form", 'div class="menu"'])
+def test_articles_are_content_in_any_layout(around):
+    html = f"<{around}><article><p>One</p><aside><article>Two</article></aside></article><div class='comment-list'><article>Three</article></div>"
+    assert [(block[0], block[3]) for block in pages.blocks(html)] == [("One", 1), ("Two", -1), ("Three", -1)]
+
+
+def test_names_tell_as_a_whole():
+    place = lambda name: pages.blocks(f'<div class="a {name} b">x</div>')[0][3]
+    assert [place(x) for x in ("site-footer", "cookie-notice", "navbar", "comments", "ad_slot")] == [-1] * 5
+    assert [place(x) for x in ("has-sidebar", "page-with-header", "post-" + "1" * 60 + "x")] == [0] * 3
+    assert [place(x) for x in ("post-body", "main-content", "post-123")] == [1] * 3
+
+
 def test_score_tells_target_like_texts_apart(spark):
     other = lambda seed: " ".join(w[::-1] for w in prose(seed, 100).split())
     rows = [(i, prose(i, 100), i < 40) for i in range(60)] + [(i, other(i), False) for i in range(60, 100)] + [(100, None, None)]
