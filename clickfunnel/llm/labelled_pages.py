@@ -37,4 +37,18 @@ PAGES = [
      {SHORT}),
     (f'<div><a href="/x">Top stories</a></div><div>{MORE}</div><div>{LONG}</div><div><a href="/y">More stories from this section</a></div>',
      {MORE, LONG}),
+    (f"<div>{MENU}</div><div><h1>Flood in town</h1><p>{LONG}</p><h2>Gates open</h2><p>{MORE}</p><p>{SHORT}</p><p>{LONG}</p><h2>What comes next</h2>"
+     f"<p>{SHORT}</p><p>{MORE}</p></div><div>Imprint</div><div>Contact</div>",
+     {"Flood in town", LONG, "Gates open", MORE, SHORT, "What comes next"}),
+    (f'<p><a href="/">Home</a></p><h1>Old bridges</h1><p>Three of them still stand.</p><p>{MORE}</p><h2>What to bring</h2><ul><li>Warm clothes</li>'
+     f"<li>A torch and spare batteries</li><li>Water</li></ul><p>{LONG}</p><p>{LEGAL}</p>",
+     {"Old bridges", "Three of them still stand.", MORE, "What to bring", "Warm clothes", "A torch and spare batteries", "Water", LONG}),
+    (f"<h1>Rain</h1><p>{LONG}</p><h2>Causes</h2><p>{MORE}</p><h2>Damage</h2><ul><li>Roads</li><li>Two bridges</li><li>Cellars</li></ul><p>{LONG}</p>",
+     {"Rain", LONG, "Causes", MORE, "Damage", "Roads", "Two bridges", "Cellars"}),
+    (f"<p>Valley News</p><p>Monday edition</p>{MENU}<h1>The mill turns again</h1><p>{MORE}</p><p>{SHORT}</p><p>{LONG}</p><p>Imprint</p><p>Contact us</p><p>Terms of use</p>",
+     {"The mill turns again", MORE, SHORT, LONG}),
+    (f"<p>{LONG}</p><p>{MORE}</p>", {LONG, MORE}),
+    (f"<div>{MENU}</div><div>{MORE}</div>", {MORE}),
+    (f"{MENU}<h1>Snow</h1><p>{MORE}</p><h2>Ice</h2><p>{LONG}</p><h2>Thaw</h2><p>{MORE}</p><p>Imprint</p>", {"Snow", MORE, "Ice", LONG, "Thaw"}),
+    (f"<h1>Wind</h1><p>{LONG}</p><h2>Hail</h2><p>{MORE}</p>", {"Wind", LONG, "Hail", MORE}),
 ]

@@ -230,6 +230,19 @@ def test_end_tags_may_be_left_out():
     assert text("<p>One</p><select><option>A<option>B</select><p>Two</p>") == ["One", "Two"]
 
 
+def test_short_blocks_between_long_ones_are_kept_without_content_elements(spark):
+    long = [" ".join(prose(seed, 35).split()) for seed in range(4)]
+    html = (
+        f"<div><a href='/'>Start</a> <a href='/a'>All news</a></div><div><h1>A walk by the mill</h1><p>{long[0]}</p><h2>The way up</h2><p>{long[1]}</p>"
+        f"<p>It was steep.</p><p>{long[2]}</p><h3>Food</h3><ul><li>Bread</li><li>Two apples each</li></ul><p>{long[3]}</p></div><div>Privacy</div>"
+    )
+    expected = ["A walk by the mill", long[0], "The way up", long[1], "It was steep.", long[2], "Food", "Bread", "Two apples each", long[3]]
+    found = pages.extract_text(spark.createDataFrame([(html,)], "html string")).first()["text"]
+    assert found.split("\n") == expected
+    ends_with_text = pages.extract_text(spark.createDataFrame([(f"<h1>Old mill</h1><p>{long[0]}</p><p>{long[1]}</p>",)], "html string"))
+    assert ends_with_text.first()["text"].split("\n") == ["Old mill", long[0], long[1]]
+
+
 @pytest.mark.parametrize("around", ['div class="has-sidebar"', 'div class="page-with-header"', "form", 'div class="menu"'])
 def test_articles_are_content_in_any_layout(around):
     html = f"<{around}><article><p>One</p><aside><article>Two</article></aside></article><div class='comment-list'><article>Three</article></div>"
