@@ -13,6 +13,7 @@ length of the string, also for words of a million letters.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import struct
 from functools import lru_cache
@@ -32,6 +33,8 @@ SPLIT = regex.compile(
 REMEMBERED_PIECES = 150_000
 #: Tables are shared between pieces that agree in up to so many first bytes.
 SHARED_PREFIX = 24
+#: Prefixes whose tables a worker remembers; each takes a few hundred bytes at most.
+REMEMBERED_PREFIXES = 300_000
 
 
 class Packed(dict):
@@ -145,8 +148,11 @@ class Vocabulary:
         while known and data[:known] not in self.tables:
             known -= 1
         last = self.extend(data, self.tables[data[:known]][:known] if known else None)
-        for end in range(known + 1, min(len(data), SHARED_PREFIX) + 1):
-            self.tables[data[:end]] = last
+        if len(self.tables) > REMEMBERED_PREFIXES:
+            self.tables.clear()
+        begun = last[:SHARED_PREFIX]
+        for end in range(known + 1, len(begun) + 1):
+            self.tables[data[:end]] = begun
         return last
 
     def edit(self, data: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -222,8 +228,16 @@ def detokenize(tokens: DataFrame, rank_file: bytes) -> DataFrame:
 def token_digests(spark: SparkSession, root: str, rank_path: str | None = None) -> DataFrame:
     """Per document: token count, and digests of the ids (as 32-bit integers) and of the decoded bytes."""
     rank_file = read_rank_file(rank_path)
-    tokens = detokenize(tokenize(documents(spark, root, "doc_id", "text"), rank_file).drop("text"), rank_file)
-    packed = computed(tokens, "token_ids", lambda: lambda ids: (np.array(ids, "<i4").tobytes(),), "packed binary")
-    return packed.select(
-        "doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+
+    def start():
+        words = vocabulary(rank_file)
+
+        def describe(text: str | None) -> tuple:
+            ids = words.encode(text or "")
+            decoded = words.decode(ids.tolist())
+            return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+        return describe
+
+    digests = computed(documents(spark, root, "doc_id", "text"), "text", start, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return digests.drop("text")
