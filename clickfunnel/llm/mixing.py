@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickfunnel.llm.quality import words_of
-from clickfunnel.llm.tables import documents, stored
+from clickfunnel.llm.tables import MOST_BROADCAST_KEYS, documents, numbered, stored
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -97,15 +97,17 @@ def mix(docs: DataFrame) -> DataFrame:
 
     A document without words counts for nothing towards the target; it is taken
     as often as others of its source. A source without any words gives nothing.
+    Copies are planned by row number, source and size alone. Documents of equal
+    size are ordered by a hash of id and text, so reruns take the same ones.
     """
-    packed = docs.select(
-        F.struct("*").alias("doc"),
-        F.col("doc_id").alias("key"),
-        F.col("source"),
-        F.coalesce(F.size(words_of(docs["text"])), F.lit(0)).cast("long").alias("size"),
+    packed = numbered(
+        docs, "mixing", key=lambda doc: F.xxhash64(doc["doc_id"], doc["text"]), source=lambda doc: doc["source"],
+        size=lambda doc: F.coalesce(F.size(words_of(doc["text"])), F.lit(0)).cast("long"),
     )
-    taken = with_copies(stored(packed, "mixing")).where("copies > 0")
-    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+    taken = stored(with_copies(packed.drop("doc")).where("copies > 0").select("row", "copies"), "copies")
+    taken = F.broadcast(taken) if taken.count() <= MOST_BROADCAST_KEYS else taken
+    found = packed.select("row", "doc").join(taken, "row")
+    return found.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
