@@ -167,6 +167,24 @@ def rejected_activities(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return rejected.withColumn("reason", rejection_reason(text_col, F.col("__keys"))).drop("__keys")
 
 
+def judge_lines(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with its ``event`` if it is accepted, and its text ``value`` and the ``reason`` if not.
+
+    Store the result to take accepted and rejected lines from one parse.
+    """
+    staged = lines.select(*keep, F.col(text_col).alias("__text"), parse_struct(text_col).alias("__p"))
+    valid = F.coalesce(is_valid(F.col("__p"), F.col("__text")), F.lit(False))
+    event = F.when(valid, F.struct(*_typed_fields(F.col("__p")))).alias("event")
+    # One row per line through a generator, so that the parse above it runs once.
+    judged = staged.select(*keep, "__text", F.inline(F.array(F.struct(event))))
+    rejected = F.col("event").isNull()
+    judged = judged.withColumn("__keys", F.when(rejected, keys_map("__text")))
+    return judged.select(
+        *keep, "event", F.when(rejected, F.col("__text")).alias("value"),
+        F.when(rejected, rejection_reason("__text", F.col("__keys"))).alias("reason"),
+    )
+
+
 def encode_activity(cols: dict[str, Column] | None = None) -> Column:
     """One compact JSON object per row with every activity field.
 

@@ -2,9 +2,9 @@
 
 A stream started from the offset ledger, rather than from its checkpoint, has
 no state: totals of hours that are still open would restart from zero and
-overwrite the stored ones. ``open_hours_baseline`` recounts those hours from
-the archive, which holds every event read before the restart, and puts them in
-the serving table before the stream continues from the ledger's positions.
+overwrite the stored ones. So hours are recounted from the archive, which holds
+every event read before the restart, before the stream continues from the
+ledger's positions. A stream that needs no recount is in ``streaming.durable``.
 """
 
 from __future__ import annotations
@@ -52,10 +52,10 @@ def restart_from_ledger(
 ):
     """Start the hourly funnel without state: from the ledger's positions, on top of a recount.
 
-    The open hours are recounted from the archive and written to the serving
+    Every hour is recounted from the archive and written to the serving
     table; the stream then reads each partition from its stored position and
-    adds its running totals to that recount, so no open hour is overwritten
-    with a partial count. Its batches are numbered after those already in the
+    adds its running totals to that recount. So no hour is overwritten with a
+    partial count, also when a late event reaches one that closed long ago. Its batches are numbered after those already in the
     table. ``records`` is the topic stream; records before the stored
     positions are skipped. All of this is decided once per ``checkpoint``: a
     further call, or :func:`running_funnel` on it, continues the same stream.
@@ -63,7 +63,7 @@ def restart_from_ledger(
     if exists(spark, start_note(checkpoint)):
         return running_funnel(spark, records, serving_path, checkpoint, delay, trigger)
     base_path = new_work_dir(spark, "serving-baseline")
-    open_hours_baseline(archive).write.parquet(base_path)
+    fn.funnel_from_archive(archive, as_hour_start=False).write.parquet(base_path)
     serving.override(spark, serving_path, spark.read.parquet(base_path))
     top = serving.read_serving_rows(spark, serving_path).agg(F.max("batchId")).first()[0]
     offset = 0 if top is None else int(top) + 1
