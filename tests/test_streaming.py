@@ -193,6 +193,21 @@ def test_restart_from_ledger_continues_from_the_recount(spark, topic_dir):
     assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 7, 2, 2)]
 
 
+@pytest.mark.parametrize("delay", [None, "90 minutes"])
+def test_a_late_event_after_a_restart_adds_to_its_closed_hour(spark, topic_dir, delay):
+    from clickfunnel.plans import recovery
+    from clickfunnel.sources import archive as arc
+
+    old = [(H + i * MIN, 0) for i in range(5)] + [(H + 600 * MIN, 0)]
+    records = _records(spark, [*old, (H + 6 * MIN, 0)], 0)
+    records.write.parquet(topic_dir)
+    archived = arc.archive_rows(tp.parse_activity_topic(records.where("offset < 6")))
+    ledger = spark.createDataFrame([("promo-activity", 0, 0, 6)], "topic string, partition int, from_offset long, until_offset long")
+    serving_path = _dir(spark, "serving")
+    jobs.finish(recovery.restart_from_ledger(spark, _stream(spark, topic_dir), archived, ledger, serving_path, _dir(spark, "ck"), delay))
+    assert rows(jobs.read_serving_rollup(spark, serving_path)) == [(1001, "bing", 412393, 6, 0, 0), (1001, "bing", 412403, 1, 0, 0)]
+
+
 def test_totals_survive_a_new_checkpoint(spark, topic_dir):
     """A run from scratch numbers its batches after those stored, so its larger totals win."""
     serving_path = _dir(spark, "serving")
