@@ -219,7 +219,7 @@ def windowed_funnel(
 ) -> DataFrame:
     """Counters per ``keys`` over event-time windows of ``size`` sliding by ``slide``.
 
-    Windows start at UTC boundaries of ``slide`` (tumbling when ``slide`` is
+    Windows start at UTC boundaries of ``slide``, which must divide ``size`` (tumbling when ``slide`` is
     None); an event falls in every window that covers it. With no ``keys``
     the result has one row per window. Works on streams too; ``delay`` adds a
     watermark so that closed windows leave the state.
@@ -228,7 +228,13 @@ def windowed_funnel(
     if delay is not None:
         timed = timed.withWatermark("__eventTime", delay)
     w = F.window("__eventTime", size, slide) if slide else F.window("__eventTime", size)
-    agg = timed.groupBy(*keys, w.alias("__w")).agg(*funnel_counters())
+    if slide and not events.isStreaming:
+        # Counting each step first leaves few rows to spread over the windows. All windows begin with a step.
+        steps = timed.groupBy(*keys, F.window("__eventTime", slide).alias("__step")).agg(*funnel_counters())
+        timed, counters = steps.withColumn("__eventTime", F.col("__step.start")), [F.sum(c).alias(c) for c in COUNTERS]
+    else:
+        counters = funnel_counters()
+    agg = timed.groupBy(*keys, w.alias("__w")).agg(*counters)
     return agg.select(
         *keys,
         F.col("__w.start").alias("window_start"),

@@ -314,10 +314,11 @@ def ledger_stream(records: DataFrame, ledger_path: str, checkpoint: str, trigger
     return run(writer, trigger)
 
 
-def read_ledger_rows(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Ranges written by :func:`ledger_stream`, without the batch folder column."""
-    schema = T.StructType(list(OFFSET_RANGE.fields) + [T.StructField("batchId", T.LongType())])
-    return spark.read.schema(schema).parquet(ledger_path).select(*OFFSET_RANGE.fieldNames())
+def read_ledger_rows(spark: SparkSession, ledger_path: str, without_run: str | None = None) -> DataFrame:
+    """Ranges in the ledger of :func:`ledger_stream`; ``without_run`` leaves out those of one run."""
+    schema = T.StructType([*OFFSET_RANGE.fields, T.StructField("runId", T.StringType()), T.StructField("batchId", T.LongType())])
+    rows = spark.read.schema(schema).parquet(ledger_path)
+    return rows.where(F.lit(without_run is None) | (F.col("runId") != F.lit(without_run))).select(*OFFSET_RANGE.fieldNames())
 
 
 def quarantine_stream(records: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
