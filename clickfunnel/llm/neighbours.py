@@ -10,7 +10,7 @@ next closest codes, collect candidates, whose true distances decide.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,8 @@ from clickfunnel.sources.tables import read_table
 
 #: Queries searched for in one pass over the vectors.
 BLOCK = 10_000
+#: Queries compared with every vector in one pass.
+EXACT_BLOCK = 500
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,23 @@ def search(nodes: DataFrame, ids: np.ndarray, sought: np.ndarray, tables: Tables
     return nodes.select("node", "vector").mapInArrow(run, "query long, node long, score double")
 
 
+def compare_all(nodes: DataFrame, ids: np.ndarray, sought: np.ndarray, k: int) -> DataFrame:
+    """Like :func:`search`, with every vector as a candidate."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                vectors, node = np.array(part.column("vector").to_pylist()), part.column("node").to_numpy()
+                scores = np.sqrt(((sought[:, None] - vectors[None]) ** 2).sum(axis=2))
+                new = (np.repeat(np.arange(len(ids)), len(node)), np.tile(node, len(ids)), scores.ravel())
+                best = closest(*(np.concatenate(x) for x in zip(best, new)), k)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])], ["query", "node", "score"])
+
+    return nodes.select("node", "vector").mapInArrow(run, "query long, node long, score double")
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """``vectors`` at length 1; dividing by the largest part first keeps squares within range."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -131,6 +150,17 @@ def closest(query: np.ndarray, node: np.ndarray, score: np.ndarray, k: int) -> t
     return query[place < k], node[place < k], score[place < k]
 
 
+def in_blocks(queries: DataFrame, size: int, find: Callable[[np.ndarray, np.ndarray], DataFrame]) -> DataFrame | None:
+    """What ``find`` returns for all ``queries``, given about ``size`` of them at a time."""
+    n_blocks, found = math.ceil(queries.count() / size), None
+    for block in range(n_blocks):
+        rows = queries.where(F.pmod(F.xxhash64("node"), F.lit(n_blocks)) == block).collect()
+        if rows:
+            part = find(np.array([r["node"] for r in rows]), np.array([r["vector"] for r in rows]))
+            found = part if found is None else found.union(part)
+    return found
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """Each query's ``k`` nearest other rows of ``vectors`` (``vec_id``, ``embedding``), ties to the smaller id.
 
@@ -152,14 +182,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     bits = max(0, min(5, round(math.log2(max(nodes.count(), 1) / 4000))))
     tables = Tables(len(some["vector"]), bits)
     queries = stored(asking.groupBy("node").agg(F.first("vector").alias("vector")), "queries")
-    n_blocks = math.ceil(queries.count() / BLOCK)
-    scored = None
-    for block in range(n_blocks):
-        rows = queries.where(F.pmod(F.xxhash64("node"), F.lit(n_blocks)) == block).collect()
-        if rows:
-            ids, sought = np.array([r["node"] for r in rows]), np.array([r["vector"] for r in rows])
-            part = search(nodes, ids, sought, tables, k + 1)
-            scored = part if scored is None else scored.union(part)
+    near = in_blocks(queries, BLOCK, lambda ids, sought: search(nodes, ids, sought, tables, k + 1))
+    near = stored(near, "near")
+    # Where the hash tables hold too few candidates, as in small tables, every vector is one.
+    met = near.join(nodes.select("node", F.size("ids").alias("n")), "node").groupBy("query").agg(F.sum("n").alias("n"))
+    wanted = min(k + 1, clean.count())
+    short = queries.join(met, queries["node"] == met["query"], "left").where(F.coalesce("n", F.lit(0)) < wanted)
+    short = stored(short.select("node", "vector"), "short")
+    rest = in_blocks(short, EXACT_BLOCK, lambda ids, sought: compare_all(nodes, ids, sought, k + 1))
+    scored = near if rest is None else near.join(short.select(F.col("node").alias("query")), "query", "left_anti").unionByName(rest)
     # Among k + 1 equal-or-nearer ids at least k are not the query's own.
     closest = Window.partitionBy("query").orderBy("score", "node")
     scored = scored.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k + 1)
