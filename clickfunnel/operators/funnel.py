@@ -146,24 +146,24 @@ def distinct_visitors(events: DataFrame, keys: Sequence[str] = ROLLUP_KEY, bucke
     return keyed.groupBy(*keys).agg(F.count_distinct("userId").cast("bigint").alias("visitors"))
 
 
-# Relative standard deviation of the distinct-count sketch: 95% of estimates
-# fall within about 4% of the exact count.
-APPROX_RSD = 0.02
+# Size of a distinct-count sketch: 2 ** 12 registers, for a standard error of
+# 1.6%. A key with few visitors takes few bytes.
+SKETCH_BITS = 12
 
 
 def approx_distinct_visitors(
     events: DataFrame,
     keys: Sequence[str] = ROLLUP_KEY,
     bucket_kind: str = "hour_start",
-    rsd: float = APPROX_RSD,
+    bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """Estimated distinct ``userId`` per key with a HyperLogLog++ sketch.
+    """Estimated distinct ``userId`` per key with a HyperLogLog sketch.
 
     The sketch merges map-side, so unlike the exact count it needs no shuffle
     of (key, user) pairs.
     """
     keyed = with_rollup_key(events, bucket_kind)
-    return keyed.groupBy(*keys).agg(F.approx_count_distinct("userId", rsd).cast("bigint").alias("visitors"))
+    return keyed.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", bits)).alias("visitors"))
 
 
 def count_activities(events: DataFrame) -> DataFrame:

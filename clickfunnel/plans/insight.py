@@ -80,14 +80,10 @@ def referrer_confusables(spark: SparkSession, root: str) -> DataFrame:
     return texts.withColumn("__alike", alike).where("__alike > 1").select("reading", "referrer", "events")
 
 
-# Size of a visitor sketch: 2 ** 12 registers, for a standard error of 1.6 %. Few visitors take few bytes.
-SKETCH_BITS = 12
-
-
 def store_visitor_sketches(events: DataFrame, path: str) -> None:
     """Store one sketch of the visitors of each product and UTC hour."""
     hourly = events.groupBy("productId", hour_start("timeStamp").alias("timeStamp"))
-    hourly.agg(F.hll_sketch_agg("userId", SKETCH_BITS).alias("visitors")).write.parquet(path)
+    hourly.agg(F.hll_sketch_agg("userId", fn.SKETCH_BITS).alias("visitors")).write.parquet(path)
 
 
 def reach_by_day(sketches: DataFrame) -> DataFrame:

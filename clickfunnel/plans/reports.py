@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfunnel.functions.codec import parse_activities, rejected_activities
+from clickfunnel.functions.codec import judge_lines, parse_activities
 from clickfunnel.operators import funnel as fn
 from clickfunnel.schemas import REPORT_PRODUCTS
+from clickfunnel.session import new_work_dir
 from clickfunnel.sources.tables import read_activity_log
 
 # The SQL form of the report. Any non-negative action code counts as a view.
@@ -33,9 +34,16 @@ ORDER BY product_id ASC, referrer ASC NULLS FIRST, timeStamp ASC
 """
 
 
-def set_rejected_aside(lines: DataFrame, quarantine_path: str) -> None:
-    """Append rejected lines with their reason to the quarantine table."""
-    rejected_activities(lines).write.mode("append").parquet(quarantine_path)
+def valid_events(spark: SparkSession, input_folder: str, quarantine_path: str) -> DataFrame:
+    """Events of the activity files in ``input_folder``; rejected lines go to ``quarantine_path`` with their reason.
+
+    Each line is read and parsed once. What came of it is stored, and both tables are taken from there.
+    """
+    path = new_work_dir(spark, "judged-lines")
+    judge_lines(read_activity_log(spark, input_folder), keep=("path",)).write.parquet(path)
+    judged = spark.read.parquet(path)
+    judged.where("event IS NULL").select("value", "path", "reason").write.mode("append").parquet(quarantine_path)
+    return judged.where("event IS NOT NULL").select("event.*")
 
 
 def batch_funnel_report(
@@ -47,13 +55,10 @@ def batch_funnel_report(
 ) -> DataFrame:
     """Hourly funnel of ``products`` over the activity files in ``input_folder``.
 
-    Rejected lines are written to ``quarantine_path`` first. The product
-    filter sits before the aggregate, so it is applied as lines are parsed.
+    Rejected lines are written to ``quarantine_path`` first.
     Rows come in key order: product, referrer (null first), hour.
     """
-    lines = read_activity_log(spark, input_folder)
-    set_rejected_aside(lines, quarantine_path)
-    events = fn.filter_products(parse_activities(lines), products)
+    events = fn.filter_products(valid_events(spark, input_folder, quarantine_path), products)
     return fn.sort_by_key(fn.hourly_funnel(events, bucket_kind=bucket_kind))
 
 
@@ -76,9 +81,7 @@ def batch_funnel_sql_report(
     default, so concurrent reports in one session do not collide).
     """
     view = view or f"activities_{uuid.uuid4().hex[:12]}"
-    lines = read_activity_log(spark, input_folder)
-    set_rejected_aside(lines, quarantine_path)
-    register_activities(spark, lines, view)
+    valid_events(spark, input_folder, quarantine_path).createOrReplaceTempView(view)
     ids = ", ".join(str(int(p)) for p in products)
     return spark.sql(FUNNEL_REPORT_SQL.format(view=view, products=ids))
 
