@@ -10,19 +10,22 @@ compared. Tokens are sorted by popularity, the rarest first.
 Large groups of near copies would give pairs without end. So each document is
 first compared with one central document of its surroundings, and afterwards
 only documents that no chain of links joins yet are compared with each other.
+Each set also has a small bitmap in which every token flips one bit. Sets differ
+in at least as many tokens as their bitmaps do in bits, so most pairs just below
+the threshold are told apart where they meet, without their tokens.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickfunnel.llm.components import components
 from clickfunnel.llm.shingles import run_hashes, word_hashes
@@ -36,6 +39,8 @@ MOST_SHARED = 6
 COMPARISON_COST = 50.0
 #: Other documents expected by chance at a token that seems rare.
 CHANCE_MEETINGS = 0.1
+#: The columns of a set's bitmap, 64 bits each.
+BITS = [f"bits{i}" for i in range(4)]
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,10 @@ class Likeness:
         """Whether sets of sizes ``a`` and ``b`` with ``common`` tokens in common are alike."""
         return common * (100 + self.percent) >= (a + b) * self.percent
 
+    def near(self, different: Column, a: Column, b: Column) -> Column:
+        """Whether sets of sizes ``a`` and ``b`` can be alike if at least ``different`` tokens are in only one."""
+        return different * (100 + self.percent) <= (a + b) * (100 - self.percent)
+
 
 def popularity(df: DataFrame, column: str, likeness: Likeness) -> np.ndarray:
     """How often the tokens of each slot occur in all of ``df``.
@@ -93,6 +102,17 @@ def slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def bitmap(tokens: np.ndarray) -> list[int]:
+    """One value per column of ``BITS``; a bit is set if an odd number of tokens falls on it."""
+    width = 64 * len(BITS)
+    odd = np.bincount((tokens % np.uint64(width)).astype(np.int64), minlength=width) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def ones(columns: Iterable[Column]) -> Column:
+    return reduce(Column.__add__, map(F.bit_count, columns))
+
+
 def chosen_prefix(tokens: np.ndarray, popular: np.ndarray, usual: float, likeness: Likeness) -> tuple[np.ndarray, int]:
     """The prefix of a set whose estimated cost is lowest, and how many tokens it must share.
 
@@ -110,7 +130,7 @@ def chosen_prefix(tokens: np.ndarray, popular: np.ndarray, usual: float, likenes
 
 
 def indexed(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``docs`` stored as ``doc`` and ``row`` with ``size``, ``signature``, ``shared`` and ``tokens``.
+    """``docs`` stored as ``doc`` and ``row`` with ``size``, ``signature``, ``shared``, ``tokens`` and ``BITS``.
 
     Equal sets have equal signatures. Empty sets have none.
     """
@@ -122,14 +142,15 @@ def indexed(docs: DataFrame, likeness: Likeness) -> DataFrame:
         def describe(text: str | None) -> tuple:
             tokens = likeness.shingles(text)
             if not len(tokens):
-                return 0, None, 0, []
+                return 0, None, 0, [], *(0 for _ in BITS)
             signature = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
             prefix, shared = chosen_prefix(tokens, popular, usual, likeness)
-            return len(tokens), signature, shared, prefix.view(np.int64)
+            return len(tokens), signature, shared, prefix.view(np.int64), *bitmap(tokens)
 
         return describe
 
-    return stored(computed(packed, "doc.text", start, "size long, signature binary, shared int, tokens array<long>"), "shingles")
+    fields = ", ".join(["size long, signature binary, shared int, tokens array<long>", *(f"{name} long" for name in BITS)])
+    return stored(computed(packed, "doc.text", start, fields), "shingles")
 
 
 def alike(pairs: DataFrame, index: DataFrame, likeness: Likeness) -> DataFrame:
@@ -145,30 +166,41 @@ def alike(pairs: DataFrame, index: DataFrame, likeness: Likeness) -> DataFrame:
     return stored(both.where(likeness.enough(common, F.size("a_tokens"), F.size("b_tokens"))).select("a", "b"), "alike")
 
 
+def meeting(index: DataFrame, likeness: Likeness) -> DataFrame:
+    """One row per distinct set and prefix token that another set's prefix has as well.
+
+    ``reaches`` bounds what the set has in common with any other: sets alike
+    share their first k common tokens within both prefixes, so the k-th of them
+    stands no earlier than the k-th token met elsewhere. Sets whose first such
+    token stands too late are like no other and left out.
+    """
+    nodes = index.where("size > 0").groupBy("signature").agg(F.min("row").alias("row")).select("row")
+    sets = matching(index.drop("doc", "signature"), stored(nodes, "nodes"), "row").withColumnRenamed("row", "node")
+    places = sets.select("node", F.posexplode("tokens").alias("place", "token"))
+    met = stored(places.groupBy("token").count().where("count > 1").select("token"), "tokens")
+    places = matching(places, met, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("met"))
+    reaches = F.transform(F.slice("met", 1, MOST_SHARED), lambda entry, k: F.col("size") - entry["place"] + k)
+    sets = places.join(sets.drop("tokens"), "node").withColumn("reaches", reaches)
+    sets = sets.where(F.col("reaches")[0] * 100 >= F.col("size") * likeness.percent)
+    return stored(sets.select("*", F.inline("met")).drop("met"), "entries")
+
+
 def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that join the same documents as all pairs alike do, between one row per distinct set."""
-    sets = index.where("size > 0").groupBy("signature").agg(
-        F.min("row").alias("node"), *(F.first(c).alias(c) for c in ("size", "shared", "tokens"))
-    )
-    entries = sets.select("node", "size", "shared", F.posexplode("tokens").alias("place", "token"))
-    entries = stored(entries, "entries")
-    met = stored(entries.groupBy("token").count().where("count > 1").select("token"), "tokens")
-    # Sets alike share their first k common tokens within both prefixes. So the k-th of them stands no earlier
-    # than the k-th token met elsewhere, which bounds how much a set can have in common with any other.
-    places = F.array_sort(F.collect_list("place").over(Window.partitionBy("node")))
-    reaches = F.transform(F.slice(places, 1, MOST_SHARED), lambda place, k: F.col("size") - place + k)
-    entries = stored(matching(entries, met, "token").withColumn("reaches", reaches), "entries")
+    entries = meeting(index, likeness)
 
     def possible(x: str, y: str) -> Column:
         of = lambda side, name: F.col(f"{side}.{name}")
         asked = F.least(of(x, "shared"), of(y, "shared"))
         reach = lambda side: F.coalesce(F.get(of(side, "reaches"), asked - 1), F.lit(0))
         common = F.least(reach(x), reach(y), of(x, "size"), of(y, "size"))
-        return likeness.enough(common, of(x, "size"), of(y, "size"))
+        different = ones(of(x, name).bitwiseXOR(of(y, name)) for name in BITS)
+        return likeness.enough(common, of(x, "size"), of(y, "size")) & likeness.near(different, of(x, "size"), of(y, "size"))
 
     share = F.coalesce(F.get("reaches", F.col("shared") - 1), F.lit(0)) / F.col("size")
-    centre = F.max(F.struct(share, -F.col("node"), "node", "size", "shared", "reaches")).alias("c")
-    centres = entries.groupBy("token").agg(centre).select("token", "c.node", "c.size", "c.shared", "c.reaches")
+    traits = ["node", "size", "shared", "reaches", *BITS]
+    centre = F.max(F.struct(share, -F.col("node"), *traits)).alias("c")
+    centres = entries.groupBy("token").agg(centre).select("token", *(f"c.{name}" for name in traits))
     around = entries.alias("x").join(centres.alias("y"), "token").where(F.col("x.node") != F.col("y.node")).where(possible("x", "y"))
     votes = around.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.first("x.shared").alias("shared"))
     best = votes.where("n >= shared").groupBy("a").agg(F.max(F.struct("n", -F.col("b"), "b")).alias("c")).select("a", "c.b")
@@ -178,10 +210,8 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     entries = entries.join(grouped, "node", "left").withColumn("part", F.coalesce("part", "node"))
     within = F.col("place") < likeness.prefix_column(F.col("size"), F.col("shared"))
     entries = stored(entries.where(within), "entries")
-    parts = entries.select("token", "part").distinct()
-    apart = parts.alias("p").join(parts.alias("q"), "token").where("p.part < q.part").select("token", F.col("p.part").alias("part"), F.col("q.part").alias("other"))
     others = entries.withColumnRenamed("part", "other")
-    pairs = entries.alias("x").join(apart, ["token", "part"]).join(others.alias("y"), ["token", "other"]).where(possible("x", "y"))
+    pairs = entries.alias("x").join(apart(entries, likeness), ["token", "part"]).join(others.alias("y"), ["token", "other"]).where(possible("x", "y"))
     asked = F.least("x.shared", "y.shared")
     inside = lambda side: F.col(f"{side}.place") < likeness.prefix_column(F.col(f"{side}.size"), asked)
     pairs = pairs.where(inside("x") & inside("y"))
@@ -189,6 +219,21 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     return near.union(alike(pairs.where("n >= asked").select("a", "b"), index, likeness))
 
 
+def apart(entries: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per ``token`` the pairs of parts (``part``, ``other``) that may hold sets alike, the smaller part first.
+
+    Bits that all sets of one part have and none of the other's differ in every pair.
+    """
+    bits = [f(name).alias(f"{kind}_{name}") for kind, f in (("all", F.bit_and), ("any", F.bit_or)) for name in BITS]
+    parts = entries.groupBy("token", "part").agg(F.count("*").alias("n"), F.max("size").alias("size"), *bits)
+    parts = stored(parts, "parts")
+    only = lambda p, q: (F.col(f"{p}.all_{name}").bitwiseAND(F.bitwise_not(f"{q}.any_{name}")) for name in BITS)
+    different = ones([*only("p", "q"), *only("q", "p")])
+    smaller = F.struct("p.n", "p.part") < F.struct("q.n", "q.part")
+    pairs = parts.alias("p").join(parts.alias("q"), "token").where(smaller & likeness.near(different, F.col("p.size"), F.col("q.size")))
+    return pairs.select("token", "p.part", F.col("q.part").alias("other"))
+
+
 def grouped(index: DataFrame, likeness: Likeness) -> DataFrame:
     """Per signature the ``first`` document of its group: the smallest ``doc_id``, then ``row``."""
     parts = components(links(index, likeness))

@@ -136,6 +136,26 @@ def test_near_duplicates_match_all_pairs(spark, root, docs):
     assert listed(kept, "doc_id") == in_order((i,) for i in (1, 4, 5, None, 6, 7, 8, 9, 10))
 
 
+def test_copies_around_the_threshold_match_all_pairs(spark, tmp_path):
+    r, base, rows = random.Random(5), prose(6, 120).split(), []
+    for i in range(150):
+        text = list(base)
+        for at in r.sample(range(len(text)), r.choice([1, 2, 2, 3, 3, 4])):
+            text[at] = r.choice(["", "mill", f"new{r.randrange(20)}", f"own{i}"])
+        rows.append((i, " ".join(text)))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (words(text) for _, text in rows)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < 145
+    found = jaccard.similar_documents(spark, str(tmp_path))
+    assert listed(found, "doc_id", "component_id") == list(enumerate(group))
+
+
 def test_short_near_duplicates_are_found(spark):
     rows = []
     for n in (8, 9, 10):
