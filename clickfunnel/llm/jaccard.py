@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.llm.components import components
 from clickfunnel.llm.shingles import run_hashes, word_hashes
-from clickfunnel.llm.tables import ROWS_AT_ONCE, computed, documents, matching, stored
+from clickfunnel.llm.tables import MOST_BROADCAST_KEYS, ROWS_AT_ONCE, computed, documents, matching, stored
 
 #: Counters of token popularity; many tokens share one, which only blurs the order.
 SLOT_BITS = 18
@@ -41,6 +41,8 @@ COMPARISON_COST = 50.0
 CHANCE_MEETINGS = 0.1
 #: The columns of a set's bitmap, 64 bits each.
 BITS = [f"bits{i}" for i in range(4)]
+#: 64-bit parts of the wider bitmap that candidates are compared by before their tokens.
+WIDE_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -102,9 +104,9 @@ def slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def bitmap(tokens: np.ndarray) -> list[int]:
-    """One value per column of ``BITS``; a bit is set if an odd number of tokens falls on it."""
-    width = 64 * len(BITS)
+def bitmap(tokens: np.ndarray, parts: int) -> list[int]:
+    """``parts`` values of 64 bits; a bit is set if an odd number of tokens falls on it."""
+    width = 64 * parts
     odd = np.bincount((tokens % np.uint64(width)).astype(np.int64), minlength=width) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
@@ -145,7 +147,7 @@ def indexed(docs: DataFrame, likeness: Likeness) -> DataFrame:
                 return 0, None, 0, [], *(0 for _ in BITS)
             signature = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
             prefix, shared = chosen_prefix(tokens, popular, usual, likeness)
-            return len(tokens), signature, shared, prefix.view(np.int64), *bitmap(tokens)
+            return len(tokens), signature, shared, prefix.view(np.int64), *bitmap(tokens, len(BITS))
 
         return describe
 
@@ -158,16 +160,27 @@ def alike(pairs: DataFrame, index: DataFrame, likeness: Likeness) -> DataFrame:
     pairs = stored(pairs, "pairs")
     needed = stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "rows")
     texts = matching(index.select("row", F.col("doc.text").alias("text")), needed, "row")
-    start = lambda: lambda text: (likeness.shingles(text).view(np.int64),)
-    sets = stored(computed(texts, "text", start, "tokens array<long>").drop("text"), "sets")
-    side = lambda name: sets.select(F.col("row").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+
+    def start():
+        def describe(text: str | None) -> tuple:
+            tokens = likeness.shingles(text)
+            return len(tokens), bitmap(tokens, WIDE_PARTS), tokens.view(np.int64)
+
+        return describe
+
+    sets = stored(computed(texts, "text", start, "size long, bits array<long>, tokens array<long>").drop("text"), "sets")
+    side = lambda name, *columns: sets.select(F.col("row").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+    both = pairs.join(side("a", "size", "bits"), "a").join(side("b", "size", "bits"), "b")
+    flipped = F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    different = F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
+    pairs = both.where(likeness.near(different, F.col("a_size"), F.col("b_size"))).select("a", "b")
+    both = pairs.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     return stored(both.where(likeness.enough(common, F.size("a_tokens"), F.size("b_tokens"))).select("a", "b"), "alike")
 
 
 def meeting(index: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row per distinct set and prefix token that another set's prefix has as well.
+    """One row per distinct set, with the prefix tokens ``met`` in another set's prefix as well.
 
     ``reaches`` bounds what the set has in common with any other: sets alike
     share their first k common tokens within both prefixes, so the k-th of them
@@ -181,13 +194,13 @@ def meeting(index: DataFrame, likeness: Likeness) -> DataFrame:
     places = matching(places, met, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("met"))
     reaches = F.transform(F.slice("met", 1, MOST_SHARED), lambda entry, k: F.col("size") - entry["place"] + k)
     sets = places.join(sets.drop("tokens"), "node").withColumn("reaches", reaches)
-    sets = sets.where(F.col("reaches")[0] * 100 >= F.col("size") * likeness.percent)
-    return stored(sets.select("*", F.inline("met")).drop("met"), "entries")
+    return stored(sets.where(F.col("reaches")[0] * 100 >= F.col("size") * likeness.percent), "meeting")
 
 
 def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that join the same documents as all pairs alike do, between one row per distinct set."""
-    entries = meeting(index, likeness)
+    sets = meeting(index, likeness)
+    entries = sets.select("*", F.inline("met")).drop("met")
 
     def possible(x: str, y: str) -> Column:
         of = lambda side, name: F.col(f"{side}.{name}")
@@ -198,18 +211,21 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
         return likeness.enough(common, of(x, "size"), of(y, "size")) & likeness.near(different, of(x, "size"), of(y, "size"))
 
     share = F.coalesce(F.get("reaches", F.col("shared") - 1), F.lit(0)) / F.col("size")
-    traits = ["node", "size", "shared", "reaches", *BITS]
-    centre = F.max(F.struct(share, -F.col("node"), *traits)).alias("c")
-    centres = entries.groupBy("token").agg(centre).select("token", *(f"c.{name}" for name in traits))
-    around = entries.alias("x").join(centres.alias("y"), "token").where(F.col("x.node") != F.col("y.node")).where(possible("x", "y"))
-    votes = around.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.first("x.shared").alias("shared"))
-    best = votes.where("n >= shared").groupBy("a").agg(F.max(F.struct("n", -F.col("b"), "b")).alias("c")).select("a", "c.b")
+    slim = entries.select("token", "node", "shared", share.cast("float").alias("share"))
+    centres = slim.groupBy("token").agg(F.max(F.struct("share", (-F.col("node")).alias("last"))).alias("c"))
+    around = slim.join(centres.select("token", (-F.col("c.last")).alias("centre")), "token").where("node != centre")
+    votes = around.groupBy("node", "centre").agg(F.count("*").alias("n"), F.first("shared").alias("shared")).where("n >= shared")
+    votes = votes.select(F.col("node").alias("a"), F.col("centre").alias("b"), "n")
+    nodes = sets.drop("met")
+    votes = votes.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
+    best = votes.where(possible("x", "y")).groupBy("a").agg(F.max(F.struct("n", -F.col("b"), "b")).alias("c")).select("a", "c.b")
     near = alike(best, index, likeness)
 
     grouped = components(near).withColumnRenamed("component", "part")
-    entries = entries.join(grouped, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    within = F.col("place") < likeness.prefix_column(F.col("size"), F.col("shared"))
-    entries = stored(entries.where(within), "entries")
+    small = grouped.count() <= MOST_BROADCAST_KEYS // 2
+    entries = entries.join(F.broadcast(grouped) if small else grouped, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    spread = entries.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    entries = stored(matching(entries, stored(spread.select("token"), "tokens"), "token"), "entries")
     others = entries.withColumnRenamed("part", "other")
     pairs = entries.alias("x").join(apart(entries, likeness), ["token", "part"]).join(others.alias("y"), ["token", "other"]).where(possible("x", "y"))
     asked = F.least("x.shared", "y.shared")
