@@ -158,8 +158,8 @@ def indexed(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def alike(pairs: DataFrame, index: DataFrame, likeness: Likeness) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose documents' whole sets are alike."""
     pairs = stored(pairs, "pairs")
-    needed = stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "rows")
-    texts = matching(index.select("row", F.col("doc.text").alias("text")), needed, "row")
+    rows_of = lambda pairs: stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "rows")
+    texts = matching(index.select("row", F.col("doc.text").alias("text")), rows_of(pairs), "row")
 
     def start():
         def describe(text: str | None) -> tuple:
@@ -169,12 +169,13 @@ def alike(pairs: DataFrame, index: DataFrame, likeness: Likeness) -> DataFrame:
         return describe
 
     sets = stored(computed(texts, "text", start, "size long, bits array<long>, tokens array<long>").drop("text"), "sets")
-    side = lambda name, *columns: sets.select(F.col("row").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
-    both = pairs.join(side("a", "size", "bits"), "a").join(side("b", "size", "bits"), "b")
+    side = lambda sets, name, *columns: sets.select(F.col("row").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+    both = pairs.join(side(sets, "a", "size", "bits"), "a").join(side(sets, "b", "size", "bits"), "b")
     flipped = F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     different = F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
-    pairs = both.where(likeness.near(different, F.col("a_size"), F.col("b_size"))).select("a", "b")
-    both = pairs.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
+    pairs = stored(both.where(likeness.near(different, F.col("a_size"), F.col("b_size"))).select("a", "b"), "pairs")
+    sets = matching(sets.select("row", "tokens"), rows_of(pairs), "row")
+    both = pairs.join(side(sets, "a", "tokens"), "a").join(side(sets, "b", "tokens"), "b")
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     return stored(both.where(likeness.enough(common, F.size("a_tokens"), F.size("b_tokens"))).select("a", "b"), "alike")
 
