@@ -204,12 +204,8 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     entries = sets.select("*", F.inline("met")).drop("met")
 
     def possible(x: str, y: str) -> Column:
-        of = lambda side, name: F.col(f"{side}.{name}")
-        asked = F.least(of(x, "shared"), of(y, "shared"))
-        reach = lambda side: F.coalesce(F.get(of(side, "reaches"), asked - 1), F.lit(0))
-        common = F.least(reach(x), reach(y), of(x, "size"), of(y, "size"))
-        different = ones(of(x, name).bitwiseXOR(of(y, name)) for name in BITS)
-        return likeness.enough(common, of(x, "size"), of(y, "size")) & likeness.near(different, of(x, "size"), of(y, "size"))
+        different = ones(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}")) for name in BITS)
+        return reachable(x, y, likeness) & likeness.near(different, F.col(f"{x}.size"), F.col(f"{y}.size"))
 
     share = F.coalesce(F.get("reaches", F.col("shared") - 1), F.lit(0)) / F.col("size")
     slim = entries.select("token", "node", "shared", share.cast("float").alias("share"))
@@ -227,28 +223,60 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     entries = entries.join(F.broadcast(grouped) if small else grouped, "node", "left").withColumn("part", F.coalesce("part", "node"))
     spread = entries.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     entries = stored(matching(entries, stored(spread.select("token"), "tokens"), "token"), "entries")
+    meetings = stored(apart(entries, likeness), "meetings")
+    single = meetings.where("single").select("a", "b", "asked")
+    several = meetings.where("not single").select("token", "part", "other")
+    entries = matching(entries, stored(several.select("token").distinct(), "tokens"), "token")
     others = entries.withColumnRenamed("part", "other")
-    pairs = entries.alias("x").join(apart(entries, likeness), ["token", "part"]).join(others.alias("y"), ["token", "other"]).where(possible("x", "y"))
-    asked = F.least("x.shared", "y.shared")
-    inside = lambda side: F.col(f"{side}.place") < likeness.prefix_column(F.col(f"{side}.size"), asked)
-    pairs = pairs.where(inside("x") & inside("y"))
-    pairs = pairs.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.first(asked).alias("asked"))
+    pairs = entries.alias("x").join(several, ["token", "part"]).join(others.alias("y"), ["token", "other"]).where(possible("x", "y"))
+    pairs = pairs.where(within_prefixes("x", "y", likeness)).select(*pair("x", "y")).union(single)
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first("asked").alias("asked"))
     return near.union(alike(pairs.where("n >= asked").select("a", "b"), index, likeness))
 
 
+def asked(x: str, y: str) -> Column:
+    """How many tokens the prefixes of two sets must share."""
+    return F.least(f"{x}.shared", f"{y}.shared")
+
+
+def pair(x: str, y: str) -> list[Column]:
+    """The nodes of two sets as ``a`` and ``b``, the same way round at every token, and ``asked``."""
+    nodes = (f"{x}.node", f"{y}.node")
+    return [F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"), asked(x, y).alias("asked")]
+
+
+def reachable(x: str, y: str, likeness: Likeness) -> Column:
+    """Whether two sets can have enough in common, by where the tokens stand that they meet others at."""
+    reach = lambda side: F.coalesce(F.get(f"{side}.reaches", asked(x, y) - 1), F.lit(0))
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return likeness.enough(F.least(reach(x), reach(y), *sizes), *sizes)
+
+
+def within_prefixes(x: str, y: str, likeness: Likeness) -> Column:
+    """Whether the token stands in both prefixes once these ask for equally many shared tokens."""
+    inside = lambda side: F.col(f"{side}.place") < likeness.prefix_column(F.col(f"{side}.size"), asked(x, y))
+    return inside(x) & inside(y)
+
+
 def apart(entries: DataFrame, likeness: Likeness) -> DataFrame:
     """Per ``token`` the pairs of parts (``part``, ``other``) that may hold sets alike, the smaller part first.
 
     Bits that all sets of one part have and none of the other's differ in every pair.
+    Most parts have one set at a token. Two such sets (``single``) are told
+    apart here, and those that are not come with :func:`pair`.
     """
     bits = [f(name).alias(f"{kind}_{name}") for kind, f in (("all", F.bit_and), ("any", F.bit_or)) for name in BITS]
-    parts = entries.groupBy("token", "part").agg(F.count("*").alias("n"), F.max("size").alias("size"), *bits)
+    one = F.first(F.struct("node", "place", "shared", "size", "reaches")).alias("one")
+    parts = entries.groupBy("token", "part").agg(F.count("*").alias("n"), F.max("size").alias("size"), one, *bits)
     parts = stored(parts, "parts")
     only = lambda p, q: (F.col(f"{p}.all_{name}").bitwiseAND(F.bitwise_not(f"{q}.any_{name}")) for name in BITS)
     different = ones([*only("p", "q"), *only("q", "p")])
     smaller = F.struct("p.n", "p.part") < F.struct("q.n", "q.part")
-    pairs = parts.alias("p").join(parts.alias("q"), "token").where(smaller & likeness.near(different, F.col("p.size"), F.col("q.size")))
-    return pairs.select("token", "p.part", F.col("q.part").alias("other"))
+    single = (F.col("p.n") == 1) & (F.col("q.n") == 1)
+    meet = reachable("p.one", "q.one", likeness) & within_prefixes("p.one", "q.one", likeness)
+    possible = smaller & likeness.near(different, F.col("p.size"), F.col("q.size")) & (~single | meet)
+    pairs = parts.alias("p").join(parts.alias("q"), "token").where(possible)
+    return pairs.select("token", "p.part", F.col("q.part").alias("other"), single.alias("single"), *pair("p.one", "q.one"))
 
 
 def grouped(index: DataFrame, likeness: Likeness) -> DataFrame:
