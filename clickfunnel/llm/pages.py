@@ -1,11 +1,11 @@
 """Extracting the main text of web pages from flat text blocks.
 
-A page is cut into blocks of text at its block-level tags. Where the element
-around a block is named as content or as surroundings, that decides. Any other
-block is judged by its own number of words and share of linked words, and by
-those of the blocks before and after it, and by whether it stands between long
-ones. A decision tree over these figures, trained on a small table of labelled
-blocks, says which belong to the article.
+A page is cut into blocks of text at its block-level tags. A block is judged by
+its own number of words and share of linked words, by those of the blocks before
+and after it, by whether it stands between long ones, and by whether the element
+around it is named as content or as surroundings. A decision tree over these
+figures, trained on a small table of labelled blocks, says which belong to the
+article.
 """
 
 from __future__ import annotations
@@ -133,26 +133,29 @@ def blocks(html: str) -> list[tuple[str, int, int, int]]:
 
 
 def figures(found: list[tuple[str, int, int, int]]) -> list[tuple[float, ...]]:
-    """Per block: words and share of linked words of it, the previous and the next block; most unlinked words of any before and after."""
+    """Per block: words and share of linked words of it, the previous and the next block; most unlinked words of any before and after; place."""
     own = [(float(words), linked / words) for _, words, linked, _ in found]
     around = [(0.0, 0.0), *own, (0.0, 0.0)]
     unlinked = [float(words - linked) for _, words, linked, _ in found]
     before = list(accumulate(unlinked, max, initial=0.0))
     after = list(accumulate(reversed(unlinked), max, initial=0.0))[::-1]
-    return [(*around[i + 1], *around[i], *around[i + 2], before[i], after[i + 1]) for i in range(len(found))]
+    return [(*around[i + 1], *around[i], *around[i + 2], before[i], after[i + 1], float(found[i][3])) for i in range(len(found))]
 
 
 def train(spark: SparkSession) -> list[tuple[int, float, int, int]]:
-    """A decision tree for blocks whose place says nothing, as a list of ``(figure, limit, node up to it, node above it)``.
+    """A decision tree that tells content from the rest, as a list of ``(figure, limit, node up to it, node above it)``.
 
     A leaf has figure -1 and, as its limit, whether blocks that end there are content.
+    Any labelled block could also stand in an element named as content, or as
+    surroundings, and would belong there; the tree learns from these cases too.
     """
     rows = []
     for html, content in PAGES:
         found = blocks(html)
-        rows += [(list(x), float(block[0] in content)) for block, x in zip(found, figures(found)) if not block[3]]
+        rows += [(list(x), float(block[0] in content)) for block, x in zip(found, figures(found))]
+        rows += [([*x[:-1], place], float(place > 0)) for x in figures(found) for place in (1.0, -1.0)]
     table = spark.createDataFrame(rows, "figures array<double>, label double")
-    tree = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, seed=1)
+    tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=2, seed=1)
     model = tree.setFeaturesCol("figures").fit(table.withColumn("figures", array_to_vector("figures")))
     nodes: list[tuple[int, float, int, int]] = []
 
@@ -178,7 +181,7 @@ def is_content(nodes: list[tuple[int, float, int, int]], row: tuple[float, ...])
 def main_text(html: str | None, nodes: list[tuple[int, float, int, int]]) -> str:
     """The content blocks of a page, one per line; empty if there are none or ``html`` is null."""
     found = blocks(html or "")
-    return "\n".join(block[0] for block, row in zip(found, figures(found)) if block[3] > 0 or not block[3] and is_content(nodes, row))
+    return "\n".join(block[0] for block, row in zip(found, figures(found)) if is_content(nodes, row))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

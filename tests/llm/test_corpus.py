@@ -269,6 +269,11 @@ def test_articles_are_content_in_any_layout(around):
     assert [(block[0], block[3]) for block in pages.blocks(html)] == [("One", 1), ("Two", -1), ("Three", -1)]
 
 
+def test_the_tree_judges_every_block():
+    html = "<nav>Home</nav><article><p>One two three.</p><p>Four.</p></article>"
+    assert pages.main_text(html, [(0, 1.0, 1, 2), (-1, 1.0, 0, 0), (-1, 0.0, 0, 0)]) == "Home\nFour."
+
+
 def test_names_tell_as_a_whole():
     place = lambda name: pages.blocks(f'<div class="a {name} b">x</div>')[0][3]
     assert [place(x) for x in ("site-footer", "cookie-notice", "navbar", "comments", "ad_slot")] == [-1] * 5
