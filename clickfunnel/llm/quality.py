@@ -24,6 +24,8 @@ from clickfunnel.llm.tables import documents, stored
 SPACES = r"[\x20\t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
+#: Words are varied or not within so many; over a whole long text any language repeats itself.
+STRETCH = 500
 #: Rounds of expectation-maximisation; it settles within a few dozen.
 ROUNDS = 50
 
@@ -62,6 +64,12 @@ def repeated_words(words: Column) -> Column:
     return let(let(F.transform(words, lambda word: F.xxhash64(word)), windows), count)
 
 
+def distinct_words(words: Column) -> Column:
+    """The distinct words of each stretch of a text, added up."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda total, at: total + F.size(F.array_distinct(F.slice(words, at, STRETCH))))
+
+
 def measures(text: Column) -> Column:
     """A struct of the measures that the rules look at; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -70,7 +78,7 @@ def measures(text: Column) -> Column:
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         repeated_words(words).cast("long").alias("n_repeat_words"),
-        F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
+        distinct_words(words).cast("long").alias("n_distinct_words"),
     )
     of_lines = lambda rows: F.struct(
         F.size(rows).cast("long").alias("n_lines"),
@@ -100,7 +108,7 @@ def rules(m: Column) -> dict[str, tuple[Column, Column]]:
         "few exclamations": (shouts <= 0.1, shouts > 0.5),
         "words end in small letters": (plain >= 0.7, (plain < 0.55) & (n >= 20)),
         "few repeated passages": (repeats <= 0.05, repeats > 0.2),
-        "varied words": (distinct >= 0.3, (distinct < 0.1) & (n < 2000)),
+        "varied words": (distinct >= 0.3, distinct < 0.1),
         "few repeated lines": (lines <= 0.1, lines > 0.5),
     }
 
