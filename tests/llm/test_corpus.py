@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -289,28 +290,37 @@ def test_score_tells_target_like_texts_apart(spark):
     assert held_out.max() < scores[scores["doc_id"].between(60, 99)]["score"].min()
 
 
-def test_scores_follow_from_exact_counts(spark):
+def test_scores_are_those_of_two_bigram_models(spark):
     r = random.Random(6)
     text = lambda: " ".join(r.choice(["the", "of", f"w{r.randrange(400_000)}"]) for _ in range(2000))
-    rows = [(i, text(), i % 3 == 0) for i in range(300)] + [(300, "alone", True), (301, None, None)]
-    counts, totals = {}, {}
-    runs = lambda text, size: list(zip(*(text.split()[i:] for i in range(size))))
-    for _, text, good in rows[:-1]:
-        for size in (1, 2):
-            for run in runs(text, size):
-                for model in ("all", "good")[: 1 + good]:
-                    counts[model, run] = counts.get((model, run), 0) + 1
-                    totals[model, size] = totals.get((model, size), 0) + 1
-
-    def loss(model, text, size):
-        chance = lambda run: 0.9 * counts.get((model, run), 0) / totals[model, size] + 0.1 / totals["all", size]
-        return -np.mean([np.log2(chance(run)) for run in runs(text, size)])
+    rows = [(i, text(), i % 3 == 0) for i in range(300)] + [(300, "alone", True), (301, None, None), (302, "the The\tof", False), (303, " ", True)]
+    pairs, before, alone = Counter(), Counter(), Counter()
+    neighbours_in = lambda text: list(zip([None, *text.lower().split()], text.lower().split()))
+    for _, text, good in rows:
+        for model in ("all", "good")[: 1 + bool(good)]:
+            for first, word in neighbours_in(text or ""):
+                pairs[model, first, word] += 1
+                before[model, first] += 1
+                alone[model, word] += 1
+                alone[model] += 1
+
+    def loss(model, text):
+        word_chance = lambda word: 0.9 * alone[model, word] / alone[model] + 0.1 / alone["all"]
+        chance = lambda first, word: (pairs[model, first, word] + 100 * word_chance(word)) / (before[model, first] + 100)
+        return -np.mean([np.log2(chance(*pair)) for pair in neighbours_in(text)])
 
     found = scoring.scored(spark.createDataFrame(rows, "doc_id long, text string, good boolean"), F.col("good"))
     scores = {row["doc_id"]: row["score"] for row in found.collect()}
-    assert len(scores) == len(rows) and scores[300] == scores[301] == 0
-    for i, text, _ in rows[:20]:
-        assert scores[i] == pytest.approx(sum(loss("good", text, n) - loss("all", text, n) for n in (1, 2)) / 2)
+    assert len(scores) == len(rows) and scores[301] == scores[303] == 0
+    for i, text, _ in rows[:20] + [rows[300], rows[302]]:
+        assert scores[i] == pytest.approx(loss("good", text) - loss("all", text))
+
+
+def test_long_monotonous_texts_get_a_bad_vote(spark):
+    texts = [("buy now cheap " * 3000,), (" ".join(prose(seed, 400) for seed in range(60)),)]
+    found = spark.createDataFrame(texts, "text string").select(quality.measures(F.col("text")).alias("m"))
+    good, bad = quality.rules(F.col("m"))["varied words"]
+    assert [tuple(row) for row in found.select(good, bad).collect()] == [(False, True), (True, False)]
 
 
 def test_empty_tables(spark, root):
