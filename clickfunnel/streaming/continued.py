@@ -7,41 +7,32 @@ before it counts the first record. From then on its state is all it needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from clickfunnel.schemas import COUNTERS, ROLLUP, ROLLUP_KEY
-from clickfunnel.session import create_text_file, exists, new_work_dir, read_text_file
+from clickfunnel.operators.funnel import action_flags
 from clickfunnel.operators.offsets import from_positions, stored_positions
+from clickfunnel.schemas import COUNTERS, ROLLUP, ROLLUP_COLUMNS, ROLLUP_KEY
+from clickfunnel.session import create_text_file, exists, new_work_dir, read_text_file
 from clickfunnel.sources import serving
+from clickfunnel.sources.topic import parse_activity_topic
 from clickfunnel.streaming.jobs import run, upsert_each_batch
-from clickfunnel.streaming.state import flagged_events
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FLAGS = ("isView", "isCart", "isPurchase")
 
 
-class RunningTotals(StatefulProcessor):
-    """The three counters of each key, from its served totals or from zero."""
+def continued_totals(records: DataFrame, served: DataFrame) -> DataFrame:
+    """Running totals of the keys in the stream ``records``, each on top of its row in the stream ``served``.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getValueState("totals", ", ".join(f"{c} long" for c in COUNTERS))
-
-    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
-        self.totals.update(tuple(int(initialState[c].iloc[0]) for c in COUNTERS))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        totals, changed = self.totals.get() if self.totals.exists() else (0, 0, 0), False
-        for chunk in rows:
-            changed = changed or len(chunk) > 0
-            totals = tuple(int(total + chunk[flag].sum()) for total, flag in zip(totals, FLAGS))
-        if changed:
-            self.totals.update(totals)
-            yield pd.DataFrame([(*key, *totals)], columns=ROLLUP.fieldNames())
+    Both feed one aggregation, so the served totals lie in its state like counts of its own.
+    """
+    events = action_flags(parse_activity_topic(records), bucket_kind="hour_index")
+    counted = events.select(*ROLLUP_KEY, *[F.col(f).cast("bigint").alias(c) for f, c in zip(FLAGS, COUNTERS)], F.lit(True).alias("read"))
+    rows = counted.unionByName(served.select(*ROLLUP_KEY, *COUNTERS, F.lit(False).alias("read")))
+    totals = rows.groupBy(*ROLLUP_KEY).agg(*[F.sum(c).alias(c) for c in COUNTERS], F.max("read").alias("read"))
+    # A key without a record keeps its served row.
+    return totals.where("read").select(*ROLLUP_COLUMNS)
 
 
 def continued_funnel(
@@ -61,13 +52,7 @@ def continued_funnel(
         create_text_file(spark, note, start)
     start = read_text_file(spark, note)
     unread = from_positions(records, spark.read.parquet(f"{start}/positions"))
-    served = spark.read.parquet(f"{start}/totals").groupBy(*ROLLUP_KEY)
-    totals = flagged_events(unread).groupBy(*ROLLUP_KEY).transformWithStateInPandas(RunningTotals(), ROLLUP, "Update", "None", served)
+    # Without a limit on files, the first micro-batch takes all served totals.
+    totals = continued_totals(unread, spark.readStream.schema(ROLLUP).parquet(f"{start}/totals"))
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    # A query keeps the settings that it was started with.
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS_DB)
-    try:
-        return run(writer.foreachBatch(upsert_each_batch(spark, serving_path)), trigger)
-    finally:
-        spark.conf.set(PROVIDER, before)
+    return run(writer.foreachBatch(upsert_each_batch(spark, serving_path)), trigger)

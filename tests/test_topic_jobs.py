@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comparing import rows
 from clickfunnel.operators import funnel as fn
 from clickfunnel.operators import offsets as off
+from clickfunnel.schemas import ROLLUP
 from clickfunnel.session import new_work_dir
 from clickfunnel.sources import serving, tables
 from clickfunnel.sources import topic as tp
@@ -89,3 +90,14 @@ def test_a_new_stream_takes_over_served_totals(spark, odd_dir, records):
     for p, r, t, *counts in served + rows(fn.hourly_funnel(tp.parse_activity_topic(unread), bucket_kind="hour_index")):
         totals[p, r, t] = [a + b for a, b in zip(totals[p, r, t], counts)]
     assert rows(jobs.read_serving_rollup(spark, path)) == ordered((*k, *v) for k, v in totals.items())
+
+
+def test_served_totals_are_written_again_only_for_keys_with_new_records(spark):
+    # Made-up activities for the test; the key with code 9 counts nothing but has a record.
+    line = '{"timeStamp": 3600000, "productId": %d, "userId": 1, "referrer": null, "retailPrice": 1, "productDiscountPct": 0, ' \
+        '"cartDiscountPct": 0, "actionCode": %d, "marginPct": 1, "inputProps": {}}'
+    values = [(line % (product, code)).encode() for product, code in [(1, 0), (1, 2), (2, 9)]]
+    read = spark.createDataFrame([(v, "promo-activity", 0, i) for i, v in enumerate(values)], "value binary, topic string, partition int, offset long")
+    served = spark.createDataFrame([(1, None, 1, 5, 1, 1), (3, None, 1, 7, 0, 0)], ROLLUP)
+    totals = continued.continued_totals(read.withColumn("timestamp", F.current_timestamp()), served)
+    assert rows(totals) == [(1, None, 1, 7, 1, 2), (2, None, 1, 0, 0, 0)]
