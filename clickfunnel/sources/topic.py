@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickfunnel.functions.codec import (
     encode_archived,
     is_valid,
+    judge_lines,
     keys_map,
     parse_activities,
     parse_struct,
@@ -106,6 +107,18 @@ def rejected_topic_records(records: DataFrame, topic: str = ACTIVITY_TOPIC) -> D
     return rejected.select("partition", "offset", "value", reason.alias("reason"))
 
 
+def judge_topic_records(records: DataFrame) -> DataFrame:
+    """Every record's position with its ``event`` if the value is a valid activity, and else ``value`` and ``reason``.
+
+    Store the result to take activities and rejected records from one parse.
+    The reasons are those of :func:`rejected_topic_records`.
+    """
+    position = ("topic", "partition", "offset")
+    judged = judge_lines(records.select(*position, F.col("value").cast("string").alias("value")), keep=position)
+    tombstone = F.col("event").isNull() & F.col("value").isNull()
+    return judged.withColumn("reason", F.when(tombstone, F.lit("tombstone")).otherwise(F.col("reason")))
+
+
 def as_topic_records(archive: DataFrame, topic: str) -> DataFrame:
     """Archive rows as records to produce: no key, the activity line as the value."""
     lines = encode_archived(archive)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +23,7 @@ from clickfunnel.schemas import ACTIVITY_TOPIC, ARCHIVE, OFFSET_RANGE, ROLLUP
 from clickfunnel.session import new_work_dir
 from clickfunnel.sources import commits
 from clickfunnel.sources.archive import archive_rows
-from clickfunnel.sources.topic import parse_activity_topic, rejected_topic_records
+from clickfunnel.sources.topic import judge_topic_records, records_of
 from clickfunnel.streaming.jobs import run, run_id
 
 REJECTED = T.StructType(
@@ -66,17 +67,20 @@ class FunnelTables:
         """
         if commits.complete(self.spark, f"{self.root}/ledger", name):
             return
-        records.persist()
+        # The archive keeps no property map. Every table below reads this one parse.
+        judged = judge_topic_records(records).withColumn("event", F.col("event").dropFields("inputProps")).persist()
         try:
-            events = parse_activity_topic(records, self.topic)
+            ours = records_of(judged, self.topic)
+            events = ours.where("event IS NOT NULL").select("event.*")
             commits.write_part(archive_rows(events), f"{self.root}/archive", name)
             commits.write_part(hourly_funnel(events, bucket_kind="hour_index"), f"{self.root}/counts", name)
-            commits.write_part(rejected_topic_records(records, self.topic), f"{self.root}/quarantine", name)
+            rejected = ours.where("event IS NULL").select(*REJECTED.fieldNames())
+            commits.write_part(rejected, f"{self.root}/quarantine", name)
             # One row per topic partition, in one file, so that it appears as a whole.
-            read = batch_ranges(records) if ranges is None else ranges
+            read = batch_ranges(judged) if ranges is None else ranges
             commits.write_part(read.coalesce(1), f"{self.root}/ledger", name)
         finally:
-            records.unpersist()
+            judged.unpersist()
 
 
 def durable_funnel(tables: FunnelTables, records: DataFrame, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

@@ -101,3 +101,11 @@ def test_served_totals_are_written_again_only_for_keys_with_new_records(spark):
     served = spark.createDataFrame([(1, None, 1, 5, 1, 1), (3, None, 1, 7, 0, 0)], ROLLUP)
     totals = continued.continued_totals(read.withColumn("timestamp", F.current_timestamp()), served)
     assert rows(totals) == [(1, None, 1, 7, 1, 2), (2, None, 1, 0, 0, 0)]
+
+
+def test_records_are_judged_as_by_the_two_separate_readings(spark, records):
+    judged = tp.records_of(tp.judge_topic_records(records))
+    columns = ["partition", "offset", "productId", "referrer", "timeStamp", "actionCode"]
+    assert rows(judged.where("event IS NOT NULL").select("partition", "offset", "event.*"), columns) == rows(tp.parse_activity_topic(records), columns)
+    columns = ["partition", "offset", "value", "reason"]
+    assert rows(judged.where("event IS NULL"), columns) == rows(tp.rejected_topic_records(records), columns)
