@@ -16,6 +16,7 @@ import base64
 import hashlib
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,11 +31,9 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Distinct pieces whose tokens a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 150_000
-#: Tables are shared between pieces that agree in up to so many first bytes.
-SHARED_PREFIX = 24
-#: Prefixes whose tables a worker remembers; each takes a few hundred bytes at most.
-REMEMBERED_PREFIXES = 300_000
+REMEMBERED_PIECES = 400_000
+#: Beginnings of tokens with a next byte whose tokens a worker remembers.
+REMEMBERED_ENDINGS = 200_000
 
 
 class Packed(dict):
@@ -46,12 +45,41 @@ class Packed(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > REMEMBERED_PIECES:
             self.clear()
-            self.words.tables.clear()
-        ids = self.words.path(self.words.table(piece.encode()))
+        ids = self.words.path(self.words.extend(piece.encode()))
         self[piece] = found = struct.pack(f"<{len(ids)}i", *ids)
         return found
 
 
+class Endings(dict):
+    """What ends with each byte of a string, found when first asked for.
+
+    A key is the number of a beginning of some token, which is the longest that
+    the bytes read so far end in, plus the next byte. Its value is the number
+    of the longest beginning after that byte, and the tokens that end there as
+    ``(length, token)``, the longest first.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.beginnings = sorted({token[:i] for token in ranks for i in range(len(token) + 1)})
+        self.numbers = {data: i << 8 for i, data in enumerate(self.beginnings)}
+
+    def begun(self, data: bytes) -> int:
+        """The number of the longest end of ``data`` that a token begins with."""
+        while data not in self.numbers:
+            data = data[1:]
+        return self.numbers[data]
+
+    def __missing__(self, key: int) -> tuple[int, list[tuple[int, int]]]:
+        if len(self) > REMEMBERED_ENDINGS:
+            self.clear()
+        number = self.begun(self.beginnings[key >> 8] + bytes([key & 255]))
+        data = self.beginnings[number >> 8]
+        ends = (data[i:] for i in range(len(data)))
+        self[key] = found = number, [(len(end), self.ranks[end]) for end in ends if end in self.ranks]
+        return found
+
+
 class Vocabulary:
     """Tokens with their merge ranks, read from the text of a rank file."""
 
@@ -62,12 +90,10 @@ class Vocabulary:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, self.ranks))
-        #: Every end of a token, with its rank if it is a token itself.
-        self.ends = {token[i:]: None for token in self.ranks for i in range(len(token))} | self.ranks
+        self.endings = Endings(self.ranks)
         self.sides: dict[int, dict[int, list[tuple[bytes, int]]]] = {0: {}, -1: {}}
         self.apart: dict[tuple[int, int], bool] = {}
         self.packed = Packed(self)
-        self.tables: dict[bytes, list[int]] = {}
 
     def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:
         """Byte-pair merging as defined: join the pair of lowest rank until none is left.
@@ -121,38 +147,28 @@ class Vocabulary:
             self.apart[left, right] = known
         return known
 
-    def last_token(self, data: bytes, last: list[int]) -> int:
-        """The last token of the prefix one byte longer than those in ``last``."""
-        end, found = len(last) + 1, []
-        for start in range(end - 1, -1, -1):
-            token = self.ends.get(data[start:end], -1)
-            if token == -1:
-                break
-            if token is not None:
-                found.append((start, token))
-        for start, token in reversed(found):
-            if not start or self.stays_apart(last[start - 1], token):
-                return token
-        raise ValueError("the vocabulary lacks a token for some byte")
+    def last_tokens(self, data: bytes, last: list[int]) -> Iterator[int]:
+        """The last token of each prefix longer than those in ``last``, to which the caller adds them one by one."""
+        endings, apart = self.endings, self.apart
+        begun = endings.begun(data[max(0, len(last) - self.longest) : len(last)])
+        for at in range(len(last), len(data)):
+            begun, tokens = endings[begun + data[at]]
+            for length, token in tokens:
+                if length > at:
+                    break
+                pair = last[at - length], token
+                known = apart.get(pair)
+                if known or known is None and self.stays_apart(*pair):
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a token for some byte")
+            yield token
 
     def extend(self, data: bytes, last: list[int] | None = None) -> list[int]:
         """The table of ``data``, going on from ``last``, the table of one of its prefixes."""
         last = list(last or [])
-        while len(last) < len(data):
-            last.append(self.last_token(data, last))
-        return last
-
-    def table(self, data: bytes) -> list[int]:
-        """The table of ``data``, going on from the longest prefix met in an earlier piece."""
-        known = min(len(data), SHARED_PREFIX)
-        while known and data[:known] not in self.tables:
-            known -= 1
-        last = self.extend(data, self.tables[data[:known]][:known] if known else None)
-        if len(self.tables) > REMEMBERED_PREFIXES:
-            self.tables.clear()
-        begun = last[:SHARED_PREFIX]
-        for end in range(known + 1, len(begun) + 1):
-            self.tables[data[:end]] = begun
+        for token in self.last_tokens(data, last):
+            last.append(token)
         return last
 
     def edit(self, data: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -162,10 +178,12 @@ class Vocabulary:
         in a row agree with the old table behind the edit, the rest does too.
         """
         edited, table, agreed = data[:start] + new + data[stop:], last[:start], 0
-        while len(table) < len(edited) and agreed < self.longest:
-            table.append(self.last_token(edited, table))
+        for token in self.last_tokens(edited, table):
+            table.append(token)
             old = len(table) - 1 - len(edited) + len(data)
-            agreed = agreed + 1 if old >= stop and last[old] == table[-1] else 0
+            agreed = agreed + 1 if old >= stop and last[old] == token else 0
+            if agreed == self.longest:
+                break
         return edited, table + last[len(table) - len(edited) + len(data) :] if len(table) < len(edited) else table
 
     def path(self, last: list[int]) -> list[int]:

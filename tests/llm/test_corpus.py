@@ -196,6 +196,20 @@ def test_tokens_are_those_of_plain_merging_and_decode_back(spark, docs):
     assert all(bytes(t["decoded"]).decode() == (t["text"] or "") for t in tokens.collect())
 
 
+def test_a_table_takes_one_step_for_each_byte():
+    known, steps = bpe.Vocabulary(bpe.read_rank_file()), []
+
+    class Counted(bpe.Endings):
+        def __getitem__(self, key):
+            steps.append(key)
+            return super().__getitem__(key)
+
+    known.endings = Counted(known.ranks)
+    data = b" internationalisation" * 50
+    assert known.path(known.extend(data)) == [known.ranks[part] for part in known.merge(data)]
+    assert len(steps) == len(data)
+
+
 def test_counts_follow_edits():
     known, r = bpe.Vocabulary(bpe.read_rank_file()), random.Random(3)
     for size in (0, 5, 40, 900):
