@@ -48,7 +48,10 @@ GROUP = 1_000_000
 #: Costs return in groups of up to 2 to this power documents.
 ROW_BITS = 12
 
-ENTRIES = "part long, words binary, pairs binary, rows binary, times binary"
+#: Bytes of a pair's hash that tell apart the pairs with the same second word.
+PAIR_BYTES = 6
+
+ENTRIES = "part long, words binary, repeats binary, pairs binary, rows binary, times binary"
 COSTS = "part long, rows binary, costs binary"
 #: Stands before the first word of a text.
 START = np.zeros(1, np.uint64)
@@ -67,15 +70,17 @@ def word_pairs(text: str | None) -> tuple[np.ndarray, ...]:
     return words[at], pairs, times, (pairs == every[-1]).astype(np.int64)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """8-byte values as bytes, all first bytes first, which compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(values: np.ndarray, width: int = 8) -> bytes:
+    """The ``width`` low bytes of 8-byte values, all first bytes first, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
-def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+def unpacked(column: pa.ChunkedArray, kind: type, width: int = 8) -> np.ndarray:
     """The values of all rows of a column of ``packed`` arrays."""
-    parts = [np.frombuffer(data, np.uint8).reshape(8, -1).T for data in column.to_pylist()]
-    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+    parts = [np.frombuffer(data, np.uint8).reshape(width, -1).T for data in column.to_pylist()]
+    values = np.zeros((sum(map(len, parts)), 8), np.uint8)
+    np.concatenate(parts, out=values[:, :width])
+    return values.view(kind).ravel()
 
 
 @dataclass(frozen=True)
@@ -184,21 +189,31 @@ def count_common(texts: DataFrame, common: Common) -> Counts:
     return Counts(*np.split(counts, [n_words, 2 * n_words], axis=1))
 
 
-def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.array([packed(piece) for piece in np.split(values, starts[1:])], pa.binary())
+def cut(values: np.ndarray, starts: np.ndarray, width: int = 8) -> pa.Array:
+    return pa.array([packed(piece, width) for piece in np.split(values, starts[1:])], pa.binary())
 
 
 def dealt(common: Common, groups: int) -> Callable:
-    """Deals out all but common pairs by their second word, or each on its own if that word is common."""
+    """Deals out all but common pairs by their second word, or each on its own if that word is common.
+
+    Each second word is sent once with the number of its entries: a common one
+    as its place among these, which is far below any likely hash, others as hashes.
+    """
 
     def deal(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         words, pairs, rows, times = (np.concatenate(x) for x in zip(*gathered))
-        key = np.where(places(common.words, words)[0], pairs, words)
-        order = np.argsort(key)
-        part = ((key[order] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        known, at = places(common.words, words)
+        key = np.where(known, pairs, words)
+        words[known] = at
+        part = ((key >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((words, part))
+        part, words = part[order], words[order]
         parts, starts = np.unique(part, return_index=True)
-        columns = [cut(x[order], starts) for x in (words, pairs, rows, times)]
-        return pa.RecordBatch.from_arrays([pa.array(parts), *columns], ["part", "words", "pairs", "rows", "times"])
+        firsts = np.flatnonzero(np.diff(words, prepend=~words[:1]) | np.diff(part, prepend=part[:1]).view(np.uint64))
+        word_starts = np.searchsorted(firsts, starts)
+        columns = [cut(words[firsts], word_starts), cut(np.diff(firsts, append=len(words)), word_starts)]
+        columns += [cut(pairs[order], starts, PAIR_BYTES), *(cut(x[order], starts) for x in (rows, times))]
+        return pa.RecordBatch.from_arrays([pa.array(parts), *columns], ["part", "words", "repeats", "pairs", "rows", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n = [], 0
@@ -221,16 +236,20 @@ def priced(totals: Totals, common: Common, counts: Counts) -> Callable:
     """Counts the words and pairs of one group and sums up what they cost each document."""
 
     def run(table: pa.Table) -> pa.Table:
-        words, pairs = (unpacked(table.column(name), np.uint64) for name in ("words", "pairs"))
-        rows, times = (unpacked(table.column(name), np.int64) for name in ("rows", "times"))
+        repeats, rows, times = (unpacked(table.column(name), np.int64) for name in ("repeats", "rows", "times"))
+        words = np.repeat(unpacked(table.column("words"), np.uint64), repeats)
+        pairs = unpacked(table.column("pairs"), np.uint64, PAIR_BYTES)
         good, last, times = times & 1, times >> 1 & 1, times >> 2
         both = lambda which, times: np.array([np.bincount(which, times * good), np.bincount(which, times)])
-        _, which = np.unique(pairs, return_inverse=True)
+        order = np.lexsort((pairs, words))
+        new = (np.diff(words[order], prepend=words[order[:1]]) | np.diff(pairs[order], prepend=pairs[order[:1]])) != 0
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new)
         of_pairs = both(which, times)[:, which]
         _, which = np.unique(words, return_inverse=True)
         of_words = both(which, times)[:, which]
-        known, at = places(common.words, words)
-        of_words[:, known] = counts.words[:, at]
+        known = words < len(common.words)
+        of_words[:, known] = counts.words[:, words[known].astype(np.int64)]
         first = np.where(known, 0.0, totals.first_word_costs(both(which, times - last))[which])
         costs = totals.pair_costs(of_pairs, of_words) * times + first * (times - last)
         rows, which = np.unique(rows, return_inverse=True)

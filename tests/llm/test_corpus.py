@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -330,6 +331,17 @@ def test_scores_are_those_of_two_bigram_models(spark):
         assert scores[i] == pytest.approx(loss("good", text) - loss("all", text))
 
 
+def test_second_words_are_dealt_out_once():
+    common = scoring.Common(np.sort(scoring.word_hashes("the of")), np.empty(0, np.uint64))
+    text = " ".join(f"{a} {b}" for a in ("red", "blue", "green") for b in ("the", "of", "river", "mill"))
+    docs = pa.RecordBatch.from_pydict({"row": [7, 8], "is_target": [True, False], "text": [text, text]})
+    (entries,) = scoring.dealt(common, 1)([docs])
+    n_pairs, n_words = len(scoring.word_pairs(text)[0]), len(set(text.split()))
+    size = lambda name: len(entries.column(name)[0].as_py())
+    assert (size("words"), size("rows")) == (8 * n_words, 8 * 2 * n_pairs)
+    assert size("pairs") == scoring.PAIR_BYTES * 2 * n_pairs
+
+
 def test_long_monotonous_texts_get_a_bad_vote(spark):
     texts = [("buy now cheap " * 3000,), (" ".join(prose(seed, 400) for seed in range(60)),)]
     found = spark.createDataFrame(texts, "text string").select(quality.measures(F.col("text")).alias("m"))
