@@ -43,6 +43,8 @@ CHANCE_MEETINGS = 0.1
 BITS = [f"bits{i}" for i in range(4)]
 #: 64-bit parts of the wider bitmap that candidates are compared by before their tokens.
 WIDE_PARTS = 32
+#: Sets of either side that are compared under one join key.
+SETS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ def chosen_prefix(tokens: np.ndarray, popular: np.ndarray, usual: float, likenes
 
 
 def indexed(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``docs`` stored as ``doc`` and ``row`` with ``size``, ``signature``, ``shared``, ``tokens`` and ``BITS``.
+    """``docs`` stored as ``doc`` and ``row`` with ``size``, ``signature``, ``shared``, ``tokens``, ``wide`` and ``BITS``.
 
     Equal sets have equal signatures. Empty sets have none.
     """
@@ -144,14 +146,15 @@ def indexed(docs: DataFrame, likeness: Likeness) -> DataFrame:
         def describe(text: str | None) -> tuple:
             tokens = likeness.shingles(text)
             if not len(tokens):
-                return 0, None, 0, [], *(0 for _ in BITS)
+                return 0, None, 0, [], None, *(0 for _ in BITS)
             signature = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
             prefix, shared = chosen_prefix(tokens, popular, usual, likeness)
-            return len(tokens), signature, shared, prefix.view(np.int64), *bitmap(tokens, len(BITS))
+            return len(tokens), signature, shared, prefix.view(np.int64), bitmap(tokens, WIDE_PARTS), *bitmap(tokens, len(BITS))
 
         return describe
 
-    fields = ", ".join(["size long, signature binary, shared int, tokens array<long>", *(f"{name} long" for name in BITS)])
+    fields = "size long, signature binary, shared int, tokens array<long>, wide array<long>"
+    fields = ", ".join([fields, *(f"{name} long" for name in BITS)])
     return stored(computed(packed, "doc.text", start, fields), "shingles")
 
 
@@ -159,25 +162,26 @@ def alike(pairs: DataFrame, index: DataFrame, likeness: Likeness) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose documents' whole sets are alike."""
     pairs = stored(pairs, "pairs")
     rows_of = lambda pairs: stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "rows")
+    side = lambda sets, name, *columns: sets.select(F.col("row").alias(name), F.struct(*columns).alias(f"of_{name}"))
+    sets = matching(index.select("row", "size", "wide"), rows_of(pairs), "row")
+    both = pairs.join(side(sets, "a", "size", "wide"), "a").join(side(sets, "b", "size", "wide"), "b")
+    pairs = stored(both.where(near_by_wide("of_a", "of_b", likeness)).select("a", "b"), "pairs")
     texts = matching(index.select("row", F.col("doc.text").alias("text")), rows_of(pairs), "row")
 
     def start():
-        def describe(text: str | None) -> tuple:
-            tokens = likeness.shingles(text)
-            return len(tokens), bitmap(tokens, WIDE_PARTS), tokens.view(np.int64)
+        return lambda text: (likeness.shingles(text).view(np.int64),)
 
-        return describe
+    sets = stored(computed(texts, "text", start, "tokens array<long>").drop("text"), "sets")
+    both = pairs.join(side(sets, "a", "tokens"), "a").join(side(sets, "b", "tokens"), "b")
+    common = F.size(F.array_intersect("of_a.tokens", "of_b.tokens"))
+    return stored(both.where(likeness.enough(common, F.size("of_a.tokens"), F.size("of_b.tokens"))).select("a", "b"), "alike")
 
-    sets = stored(computed(texts, "text", start, "size long, bits array<long>, tokens array<long>").drop("text"), "sets")
-    side = lambda sets, name, *columns: sets.select(F.col("row").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
-    both = pairs.join(side(sets, "a", "size", "bits"), "a").join(side(sets, "b", "size", "bits"), "b")
-    flipped = F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+
+def near_by_wide(x: str, y: str, likeness: Likeness) -> Column:
+    """Whether two sets can be alike by their sizes and wide bitmaps."""
+    flipped = F.zip_with(f"{x}.wide", f"{y}.wide", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
     different = F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
-    pairs = stored(both.where(likeness.near(different, F.col("a_size"), F.col("b_size"))).select("a", "b"), "pairs")
-    sets = matching(sets.select("row", "tokens"), rows_of(pairs), "row")
-    both = pairs.join(side(sets, "a", "tokens"), "a").join(side(sets, "b", "tokens"), "b")
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return stored(both.where(likeness.enough(common, F.size("a_tokens"), F.size("b_tokens"))).select("a", "b"), "alike")
+    return likeness.near(different, F.col(f"{x}.size"), F.col(f"{y}.size"))
 
 
 def meeting(index: DataFrame, likeness: Likeness) -> DataFrame:
@@ -189,7 +193,7 @@ def meeting(index: DataFrame, likeness: Likeness) -> DataFrame:
     token stands too late are like no other and left out.
     """
     nodes = index.where("size > 0").groupBy("signature").agg(F.min("row").alias("row")).select("row")
-    sets = matching(index.drop("doc", "signature"), stored(nodes, "nodes"), "row").withColumnRenamed("row", "node")
+    sets = matching(index.drop("doc", "signature", "wide"), stored(nodes, "nodes"), "row").withColumnRenamed("row", "node")
     places = sets.select("node", F.posexplode("tokens").alias("place", "token"))
     met = stored(places.groupBy("token").count().where("count > 1").select("token"), "tokens")
     places = matching(places, met, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("met"))
@@ -224,14 +228,38 @@ def links(index: DataFrame, likeness: Likeness) -> DataFrame:
     spread = entries.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     entries = stored(matching(entries, stored(spread.select("token"), "tokens"), "token"), "entries")
     meetings = stored(apart(entries, likeness), "meetings")
-    single = meetings.where("single").select("a", "b", "asked")
+    single = meetings.where("single").groupBy("a", "b").agg(F.count("*").alias("n"), F.first("asked").alias("asked"))
     several = meetings.where("not single").select("token", "part", "other")
-    entries = matching(entries, stored(several.select("token").distinct(), "tokens"), "token")
-    others = entries.withColumnRenamed("part", "other")
-    pairs = entries.alias("x").join(several, ["token", "part"]).join(others.alias("y"), ["token", "other"]).where(possible("x", "y"))
-    pairs = pairs.where(within_prefixes("x", "y", likeness)).select(*pair("x", "y")).union(single)
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first("asked").alias("asked"))
-    return near.union(alike(pairs.where("n >= asked").select("a", "b"), index, likeness))
+    pairs = between_parts(entries.select("token", "part", "node"), several)
+    wide = index.select(F.col("row").alias("node"), "wide")
+    used = stored(pairs.select("node").distinct(), "nodes")
+    known = matching(nodes, used, "node").join(matching(wide, used, "node"), "node")
+    pairs = pairs.join(known, "node")
+    x, y = pairs.where("asks").alias("x"), pairs.where("not asks").alias("y")
+    met = x.join(y, ["part", "line", "column"]).where(possible("x", "y") & near_by_wide("x", "y", likeness))
+    met = met.select(*pair("x", "y")).select("a", "b")
+    return near.union(alike(single.where("n >= asked").select("a", "b").union(met).distinct(), index, likeness))
+
+
+def between_parts(entries: DataFrame, several: DataFrame) -> DataFrame:
+    """The sets to compare for all meetings of ``several``, each two of them once however many tokens they share.
+
+    A row is a ``node`` that ``asks`` for sets alike in ``part``, or one of the
+    sets there. They are compared if ``line`` and ``column`` agree as well:
+    these cut the comparisons with a large part into many small blocks.
+    """
+    asking = entries.join(several, ["token", "part"]).select(F.col("other").alias("part"), "node", F.lit(True).alias("asks"))
+    places = several.select("token", F.col("other").alias("part")).distinct()
+    there = entries.join(places, ["token", "part"], "left_semi").select("part", "node", F.lit(False).alias("asks"))
+    sets = stored(asking.union(there).distinct(), "compared")
+    blocks = lambda asks: F.ceil(F.count_if(F.col("asks") == asks) / F.lit(SETS_AT_ONCE))
+    sets = sets.join(sets.groupBy("part").agg(blocks(True).alias("lines"), blocks(False).alias("columns")), "part")
+    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    line = F.when(F.col("asks"), own("lines")).otherwise(every("lines"))
+    column = F.when(F.col("asks"), every("columns")).otherwise(own("columns"))
+    sets = sets.select("part", "node", "asks", "columns", F.explode(line).alias("line"), column.alias("column"))
+    return stored(sets.select("part", "node", "asks", "line", F.explode("column").alias("column")), "blocks")
 
 
 def asked(x: str, y: str) -> Column:

@@ -158,6 +158,35 @@ def test_copies_around_the_threshold_match_all_pairs(spark, tmp_path):
     assert listed(found, "doc_id", "component_id") == list(enumerate(group))
 
 
+def test_long_groups_below_the_threshold_are_told_apart_where_they_meet(spark, monkeypatch):
+    r = random.Random(7)
+    first = [f"word{r.randrange(10**6)}" for _ in range(1200)]
+    second = [f"other{i}" if i % 33 == 0 else w for i, w in enumerate(first)]
+    rows = [(100 * g + i, " ".join([*text, f"end{g}x{i}"])) for g, text in enumerate((first, second)) for i in range(15)]
+    candidates, alike = [], jaccard.alike
+
+    def watched(pairs, *others):
+        candidates.append(pairs.count())
+        return alike(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "alike", watched)
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert listed(kept, "doc_id") == [(0,), (100,)]
+    assert candidates[-1] == 0
+
+
+def test_large_parts_are_compared_in_blocks_that_miss_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SETS_AT_ONCE", 3)
+    entries = [(token, part, 100 * part + i) for token in range(4) for part, n in ((1, 8), (2, 11)) for i in range(n)]
+    entries = spark.createDataFrame(entries, "token long, part long, node long")
+    several = spark.createDataFrame([(token, 1, 2) for token in range(4)], "token long, part long, other long")
+    sets = jaccard.between_parts(entries, several)
+    asking, there = (sets.where(F.col("asks") == asks).withColumnRenamed("node", name) for asks, name in ((True, "a"), (False, "b")))
+    met = asking.join(there, ["part", "line", "column"])
+    assert listed(met, "a", "b") == [(100 + i, 200 + j) for i in range(8) for j in range(11)]
+    assert met.select("line", "column").distinct().count() > 1
+
+
 def test_short_near_duplicates_are_found(spark):
     rows = []
     for n in (8, 9, 10):
