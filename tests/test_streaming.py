@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,37 @@ def test_a_key_that_returns_after_idling_adds_to_its_stored_total(spark, topic_d
     assert rows(serving.read_summed_serving(spark, serving_path)) == [(1001, "bing", 412393, 3, 1, 0)]
 
 
+def test_idle_keys_share_calls_and_expire_one_by_one():
+    class State:  # stands in for Spark's state of one slot
+        exists = hasTimedOut = False
+
+        def getCurrentProcessingTimeMs(self):
+            return self.now
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def remove(self):
+            self.exists = False
+
+        def setTimeoutDuration(self, ms):
+            self.wait = ms
+
+    def call(now, *keys):
+        slot.now, slot.hasTimedOut = now, not keys
+        rows = [(*key, 412393, 1, 0, 0) for key in keys]
+        chunk = pd.DataFrame(rows, columns=["productId", "referrer", "timeStamp", "isView", "isCart", "isPurchase"])
+        return [tuple(r) for out in update((412393, 3), iter([chunk]), slot) for r in out.itertuples(index=False)]
+
+    update, slot = state.idle_expiring_slots(100), State()
+    a, b = (1001, None), (1002, "bing")
+    assert call(1000, a, b, a) == [(*a, 412393, 2, 0, 0, 1000), (*b, 412393, 1, 0, 0, 1000)]
+    assert call(1060, b) == [(*b, 412393, 2, 0, 0, 1000)] and slot.wait == 40
+    assert call(1101) == [] and slot.exists and slot.wait == 59  # only the first key is idle for too long
+    assert sorted(call(1150, a, b)) == [(*a, 412393, 1, 0, 0, 1150), (*b, 412393, 3, 0, 0, 1000)]
+    assert call(1251) == [] and not slot.exists
+
+
 def test_windowed_funnel_on_a_stream_equals_batch(spark, topic_dir):
     events = [e for run in RUNS for e in run]
     _records(spark, events, 0).write.parquet(topic_dir)
